@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partnerbook.chain import CommissionChain
+from partnerbook.operators import approx as ap
 from partnerbook.operators import as_written as aw
 from partnerbook.operators import attribution as at
+from partnerbook.operators import dimensions as dm
+from partnerbook.operators import metrics as mt
+from partnerbook.operators import quality as qa
+from partnerbook.operators import reports as rp
+from partnerbook.operators import scoring as sc
 from partnerbook.operators.current import quarantine_invalid_rows as _quarantine
+from partnerbook.plans.specs import LANDING_SPECS, ORDER_REFERENCES, UNIQUE_KEY_CHECKS
 from partnerbook.sources import Landing
 
 
@@ -133,3 +140,185 @@ def commission_profile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_collision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return aw.key_collision_audit(_chain(spark, source_dir).normalized_as_written)
+
+
+# Data quality ---------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_not_null(Landing(spark, source_dir).all_tables())
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_unique(Landing(spark, source_dir).all_tables(), UNIQUE_KEY_CHECKS)
+
+
+def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    rules = [(spec.name, column, rule) for spec in LANDING_SPECS for column, rule in spec.rules]
+    return qa.run_rules(Landing(spark, source_dir).all_tables(), rules).drop("position")
+
+
+# Example row rules a user adds next to the declared ones.
+EXAMPLE_RULES = (
+    qa.CustomRule("positive_quantity", "order_items", "quantity >= 1"),
+    qa.CustomRule("non_negative_amount", "order_headers", "amount_paid >= 0"),
+    qa.CustomRule("rate_in_range", "categories", "partner_rate BETWEEN 0 AND 100"),
+)
+
+
+def check_custom_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_custom_rule(Landing(spark, source_dir).all_tables(), EXAMPLE_RULES)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.orphan_references(Landing(spark, source_dir).all_tables(), ORDER_REFERENCES)
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.table_profile(Landing(spark, source_dir).all_tables())
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    lt = Landing(spark, source_dir)
+    return qa.duplicate_deliveries({"order_headers": lt.order_headers, "order_items": lt.order_items})
+
+
+def order_date_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.order_date_audit(Landing(spark, source_dir).order_headers)
+
+
+def state_code_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dm.state_code_cleanup(Landing(spark, source_dir).states)
+
+
+def customer_gold_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dm.customer_gold_status(Landing(spark, source_dir).customers)
+
+
+# Metrics ------------------------------------------------------------------------------------
+
+
+def commission_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.commission_share(c.normalized, c.report)
+
+
+def commission_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.commission_by_category(c.commission, c.landing.categories)
+
+
+def commission_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.commission_by_state(c.commission_rows, dm.state_code_cleanup(c.landing.states))
+
+
+def commission_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.commission_rollup(_chain(spark, source_dir).commission_rows)
+
+
+def inactive_partners(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.inactive_partners(c.current_headers, c.landing.partners)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.cohort_retention(_chain(spark, source_dir).current_headers)
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.new_vs_returning_customers(_chain(spark, source_dir).current_headers)
+
+
+def repurchase_interval_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.repurchase_interval(_chain(spark, source_dir).current_headers, "partner_id")
+
+
+def repurchase_interval_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.repurchase_interval(_chain(spark, source_dir).normalized, "product_id")
+
+
+def gold_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.gold_acquisition(c.normalized, dm.customer_gold_status(c.landing.customers))
+
+
+def gold_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.gold_revenue_share(c.normalized, dm.customer_gold_status(c.landing.customers))
+
+
+def customer_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.customer_value_summary(_chain(spark, source_dir).current_headers)
+
+
+def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.late_deliveries(c.current_headers, c.landing.order_headers)
+
+
+# Reports ---------------------------------------------------------------------------------------
+
+
+def top_partners_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.top_partners_monthly(_chain(spark, source_dir).report)
+
+
+def top_products_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.top_products_by_partner(_chain(spark, source_dir).normalized)
+
+
+def branch_ranking_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return rp.branch_ranking_by_state(c.normalized, dm.state_code_cleanup(c.landing.states))
+
+
+def partner_commission_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.partner_commission_trend(_chain(spark, source_dir).report)
+
+
+def partner_ytd_commission(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.partner_ytd_commission(_chain(spark, source_dir).report)
+
+
+def partner_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.partner_month_pivot(_chain(spark, source_dir).report)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.basket_size_distribution(at.order_partner_baskets(_chain(spark, source_dir).attributed))
+
+
+def warehouse_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.warehouse_preview(_chain(spark, source_dir).report)
+
+
+def partner_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.partner_statement(_chain(spark, source_dir).commission)
+
+
+# Approximate aggregates, sampling and scores -----------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.approx_distinct_customers(_chain(spark, source_dir).current_headers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.approx_order_value_quantiles(_chain(spark, source_dir).normalized)
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.heavy_hitter_products(_chain(spark, source_dir).current_items)
+
+
+def commission_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.commission_audit_sample(_chain(spark, source_dir).commission)
+
+
+def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sc.repurchase_propensity(_chain(spark, source_dir).current_headers)
+
+
+def partner_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sc.partner_churn_risk(_chain(spark, source_dir).current_headers)

@@ -93,11 +93,57 @@ gold_status AS (
            CASE WHEN bool_or(lower(trim(gold_flag)) IN ('1', 'true', 's')) THEN true
                 WHEN bool_or(lower(trim(gold_flag)) IN ('0', 'false', 'n')) THEN false END AS gold,
            count(*) AS registrations,
-           bool_or(lower(trim(gold_flag)) IN ('1', 'true', 's'))
-             AND bool_or(lower(trim(gold_flag)) IN ('0', 'false', 'n')) AS conflicting
+           coalesce(bool_or(lower(trim(gold_flag)) IN ('1', 'true', 's')), false)
+             AND coalesce(bool_or(lower(trim(gold_flag)) IN ('0', 'false', 'n')), false) AS conflicting
     FROM customers GROUP BY customer_id
 ),
 state_clean AS (
     SELECT state_id, upper(regexp_replace(state_code, '^\s+|\s+$', '', 'g')) AS state_code
     FROM states
+),
+hdr_raw AS (
+    SELECT *, CASE WHEN regexp_full_match(substr(order_date, 1, 10), '\d{4}-\d{2}-\d{2}')
+                   THEN try_strptime(substr(order_date, 1, 10), '%Y-%m-%d')::DATE END AS order_day
+    FROM order_headers
+),
+pairs_aw AS (
+    SELECT h.order_id, h.partner_id, h.customer_id, h.branch_id, h.amount_paid, h.order_day,
+           i.product_id, i.quantity, i.unit_price,
+           CAST(i.unit_price AS DOUBLE) * CAST(i.quantity AS DOUBLE) AS amount_double
+    FROM hdr_raw h JOIN order_items i ON h.order_id = i.order_id
+     AND CAST(i.unit_price AS DOUBLE) * CAST(i.quantity AS DOUBLE) = CAST(h.amount_paid AS DOUBLE)
+    WHERE h.order_id IN (SELECT order_id FROM order_headers GROUP BY order_id HAVING count(*) > 1)
+),
+untrack_aw AS (
+    SELECT order_id FROM pairs_aw GROUP BY order_id
+    HAVING count(DISTINCT amount_double) < count(DISTINCT product_id)
+),
+attributed_aw AS (
+    SELECT h.order_id, h.partner_id, h.customer_id, h.branch_id, h.amount_paid, h.order_day,
+           i.product_id, i.quantity, i.unit_price
+    FROM hdr_raw h JOIN order_items i ON h.order_id = i.order_id
+    UNION ALL
+    SELECT order_id, partner_id, customer_id, branch_id, amount_paid, order_day, product_id, quantity, unit_price
+    FROM pairs_aw WHERE order_id NOT IN (SELECT order_id FROM untrack_aw)
+),
+normalized_aw AS (
+    SELECT a.product_id, a.order_id, a.partner_id, a.customer_id, a.branch_id, g.city_id, g.state_id,
+           a.order_day, p.category_id, p.subcategory_id, a.amount_paid,
+           CAST(round(a.amount_paid, 0) AS DOUBLE) AS order_value
+    FROM attributed_aw a JOIN prod_chain p ON a.product_id = p.product_id
+    JOIN geo_chain g ON a.branch_id = g.branch_id
+    GROUP BY ALL
+),
+commission_aw AS (
+    SELECT n.order_id, (n.order_value * 6) * 0.01 AS order_commission, n.partner_id, n.order_day
+    FROM normalized_aw n JOIN categories c ON n.category_id = c.category_id
+),
+daily_aw AS (
+    SELECT partner_id, order_day,
+           CASE WHEN order_day IS NOT NULL
+                THEN CAST(year(order_day) AS VARCHAR) || '-' || CAST(month(order_day) AS VARCHAR) END AS month_label,
+           round(sum(order_commission), 2) AS gross,
+           CAST(floor(sum(order_commission) / 10000) * 100 AS BIGINT) AS bonus,
+           round(sum(order_commission), 2) - CAST(floor(sum(order_commission) / 10000) * 100 AS BIGINT) AS payable
+    FROM commission_aw GROUP BY partner_id, order_day
 )

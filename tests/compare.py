@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from partnerbook.sources import LANDING_TABLES
@@ -23,26 +24,27 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if pd.api.types.is_scalar(v) and not isinstance(v, (str, bytes)) and pd.isna(v):
+        return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, int):
+        return v
     if hasattr(v, "isoformat"):
         text = str(v).replace("T", " ")[:19]
         return text[:10] if text.endswith("00:00:00") or len(text) == 10 else text
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(x) for x in seq)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
-        return None
     return v
 
 
