@@ -8,7 +8,11 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partnerbook.chain import CommissionChain
 from partnerbook.operators import approx as ap
@@ -20,8 +24,13 @@ from partnerbook.operators import quality as qa
 from partnerbook.operators import reports as rp
 from partnerbook.operators import scoring as sc
 from partnerbook.operators.current import quarantine_invalid_rows as _quarantine
-from partnerbook.plans.specs import LANDING_SPECS, ORDER_REFERENCES, UNIQUE_KEY_CHECKS
-from partnerbook.sources import Landing
+from partnerbook.operators.quality import ValidationFailed
+from partnerbook.plans import loading as ld
+from partnerbook.plans import refresh as rf
+from partnerbook.plans.specs import LANDING_SPECS, ORDER_REFERENCES, SPEC_BY_NAME, UNIQUE_KEY_CHECKS
+from partnerbook.plans.warehouse import Warehouse
+from partnerbook.session import run_folder
+from partnerbook.sources import Landing, ReceivedBefore, ZoneTables
 
 
 def _chain(spark: SparkSession, source_dir: str) -> CommissionChain:
@@ -322,3 +331,124 @@ def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partner_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return sc.partner_churn_risk(_chain(spark, source_dir).current_headers)
+
+
+# Warehouse jobs ----------------------------------------------------------------------------------
+
+
+def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a new folder of the shared folder, with zone names of its own."""
+    tag = uuid.uuid4().hex[:10]
+    return Warehouse(spark, run_folder(spark, purpose), raw_zone=f"raw_{tag}", curated_zone=f"curated_{tag}")
+
+
+def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the zones and load every landing table with the gate on; one row per table."""
+    wh = new_warehouse(spark, "initial-load")
+    return ld.load_summary(spark, ld.initial_load(spark, wh, source_dir, gate=True))
+
+
+def warehouse_describe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns, types and partition column of every raw table after a load with the gate off."""
+    wh = new_warehouse(spark, "describe")
+    ld.initial_load(spark, wh, source_dir, gate=False)
+    schema = "table_name string, column_name string, data_type string, is_partition boolean"
+    return spark.createDataFrame(wh.describe(wh.raw), schema)
+
+
+def ingest_validated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load customers with the gate on; the rule report, whether or not it stopped the load."""
+    wh = new_warehouse(spark, "ingest-validated")
+    wh.create_zones()
+    try:
+        result = ld.load_table(wh, Landing(spark, source_dir).customers, SPEC_BY_NAME["customers"], gate=True)
+        report = result.report
+    except ValidationFailed as failed:
+        report = failed.report
+    return ld.rule_report(spark, report)
+
+
+def ingest_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load order headers twice in the default mode; the raw table, partitioned by order day."""
+    wh = new_warehouse(spark, "ingest-partitioned")
+    wh.create_zones()
+    headers = Landing(spark, source_dir).order_headers
+    for _ in range(2):
+        ld.load_table(wh, headers, SPEC_BY_NAME["order_headers"], gate=False)
+    return wh.table(wh.raw, "order_headers").select(*headers.columns, "partition_day")
+
+
+def ingest_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load partners once replacing, then again appending; every row ends up twice."""
+    wh = new_warehouse(spark, "ingest-append")
+    wh.create_zones()
+    partners = Landing(spark, source_dir).partners
+    ld.load_table(wh, partners, SPEC_BY_NAME["partners"], gate=False)
+    ld.load_table(wh, partners, SPEC_BY_NAME["partners"], gate=False, append=True)
+    return wh.table(wh.raw, "partners").select(*partners.columns)
+
+
+def reprocess_partition(spark: SparkSession, source_dir: str, month: str = "2021-03") -> DataFrame:
+    """Raw headers loaded before a month's corrections arrived, then that month reprocessed."""
+    wh = new_warehouse(spark, "reprocess")
+    wh.create_zones()
+    start = dt.date.fromisoformat(f"{month}-01")
+    cut = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    early = ReceivedBefore(spark, source_dir, cut=dt.datetime.combine(cut, dt.time())).order_headers
+    ld.load_table(wh, early, SPEC_BY_NAME["order_headers"], gate=False)
+    headers = Landing(spark, source_dir).order_headers
+    rf.reprocess_header_month(wh, headers, month)
+    return wh.table(wh.raw, "order_headers").select(*headers.columns, "partition_day")
+
+
+def commission_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, validate (gate off), build curated orders, commission and the report; the report."""
+    wh = new_warehouse(spark, "report-run")
+    ld.initial_load(spark, wh, source_dir, gate=False)
+    rf.write_curated(wh, CommissionChain(ZoneTables(spark, source_dir, warehouse=wh, zone=wh.raw)))
+    return rf.read_report(wh)
+
+
+def commission_refresh(spark: SparkSession, source_dir: str, month: str | None = "2022-06") -> DataFrame:
+    """Curated tables built before a month began, then that month rebuilt from all rows.
+
+    With ``month=None`` the whole history is rebuilt instead.
+    """
+    wh = new_warehouse(spark, "refresh")
+    wh.create_zones()
+    if month is None:
+        rf.write_curated(wh, CommissionChain(Landing(spark, source_dir)))
+        return rf.read_report(wh)
+    start = dt.datetime.fromisoformat(f"{month}-01")
+    rf.write_curated(wh, CommissionChain(ReceivedBefore(spark, source_dir, cut=start)))
+    return rf.refresh_month(wh, Landing(spark, source_dir), month)
+
+
+def partner_statement_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every partner's monthly order statement written to a folder per partner and month."""
+    folder = run_folder(spark, "statements")
+    return rf.export_statements(spark, _chain(spark, source_dir).commission, folder)
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An analyst's ad-hoc SQL over raw and curated tables, with a view and a CTE."""
+    wh = new_warehouse(spark, "analyst")
+    ld.initial_load(spark, wh, source_dir, gate=False)
+    rf.write_curated(wh, CommissionChain(ZoneTables(spark, source_dir, warehouse=wh, zone=wh.raw)))
+    view = f"partner_names_{uuid.uuid4().hex[:8]}"
+    spark.sql(
+        f"CREATE OR REPLACE TEMP VIEW {view} AS "
+        f"SELECT partner_id, upper(trim(partner_name)) AS partner_name FROM {wh.raw}.partners"
+    )
+    return spark.sql(
+        f"""
+        WITH yearly AS (
+            SELECT partner_id, substr(month, 1, 4) AS year, sum(gross) AS gross, sum(bonus) AS bonus,
+                   sum(payable) AS payable, count(*) AS months
+            FROM {wh.curated}.partner_monthly_commission
+            GROUP BY partner_id, substr(month, 1, 4)
+        )
+        SELECT y.partner_id, n.partner_name, y.year, y.months, y.gross, y.bonus, y.payable
+        FROM yearly y LEFT JOIN {view} n ON y.partner_id = n.partner_id
+        """
+    )

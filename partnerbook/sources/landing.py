@@ -83,3 +83,41 @@ class Landing:
 
     def all_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in LANDING_TABLES}
+
+
+@dataclass
+class ZoneTables(Landing):
+    """The same tables read by name from a warehouse zone instead of landing files."""
+
+    warehouse: object = None
+    zone: str = ""
+
+    def table(self, name: str) -> DataFrame:
+        return self.warehouse.table(self.zone, name)
+
+
+@dataclass
+class ReceivedBefore(Landing):
+    """Landing tables as they stood before ``cut``: only deliveries received earlier."""
+
+    cut: object = None
+
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        if name in ("order_headers", "order_items"):
+            df = df.where(df["received_at"] < self.cut)
+        return df
+
+
+@dataclass
+class OrderSubset(Landing):
+    """Landing tables restricted to the rows of the orders in ``orders`` (one column)."""
+
+    base: Landing = None
+    orders: DataFrame = None
+
+    def table(self, name: str) -> DataFrame:
+        df = self.base.table(name)
+        if name in ("order_headers", "order_items"):
+            df = df.join(self.orders, "order_id", "left_semi")
+        return df
