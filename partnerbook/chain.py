@@ -25,8 +25,12 @@ from partnerbook.sources import Landing
 class CommissionChain:
     """Current orders -> attribution -> curated orders -> commission -> report."""
 
-    def __init__(self, landing: Landing):
+    def __init__(self, landing: Landing, current: tuple[DataFrame, DataFrame] | None = None):
+        """``current`` optionally supplies current headers and items kept elsewhere
+        (for example by a streaming order store) instead of deriving them from landing."""
         self.landing = landing
+        if current is not None:
+            self.__dict__["current_headers"], self.__dict__["current_items"] = current
 
     @cached_property
     def delivery(self):
