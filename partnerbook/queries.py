@@ -26,6 +26,7 @@ from partnerbook.operators import scoring as sc
 from partnerbook.operators.current import quarantine_invalid_rows as _quarantine
 from partnerbook.operators.quality import ValidationFailed
 from partnerbook.plans import loading as ld
+from partnerbook.plans import merge as mg
 from partnerbook.plans import refresh as rf
 from partnerbook.plans.specs import LANDING_SPECS, ORDER_REFERENCES, SPEC_BY_NAME, UNIQUE_KEY_CHECKS
 from partnerbook.plans.warehouse import Warehouse
@@ -452,3 +453,17 @@ def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
         FROM yearly y LEFT JOIN {view} n ON y.partner_id = n.partner_id
         """
     )
+
+
+def incremental_order_merge(spark: SparkSession, source_dir: str, days_per_commit: int = 61) -> DataFrame:
+    """Deliveries merged by received day into current tables, committed in day order.
+
+    ``days_per_commit`` consecutive received days are applied and recorded together;
+    one day per commit is the finest grain and gives the same final tables.
+    """
+    lt = Landing(spark, source_dir)
+    store = mg.merge_daily_batches(
+        spark, lt.order_headers, lt.order_items, run_folder(spark, "order-merge"), days_per_commit=days_per_commit,
+        buckets=8,
+    )
+    return store.current_headers()
