@@ -29,6 +29,7 @@ class CommissionChain:
         """``current`` optionally supplies current headers and items kept elsewhere
         (for example by a streaming order store) instead of deriving them from landing."""
         self.landing = landing
+        self.external_current = current is not None
         if current is not None:
             self.__dict__["current_headers"], self.__dict__["current_items"] = current
 
@@ -46,6 +47,10 @@ class CommissionChain:
 
     @cached_property
     def attributed(self) -> DataFrame:
+        if not self.external_current:
+            return attributed_items(
+                self.delivery.current_headers(with_count=True), self.delivery.current_items(with_count=True)
+            )
         return attributed_items(self.current_headers, self.current_items)
 
     @cached_property

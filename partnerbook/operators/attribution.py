@@ -72,12 +72,48 @@ def _header_side(headers: DataFrame) -> DataFrame:
     )
 
 
+def _counted(headers: DataFrame) -> DataFrame:
+    return headers if "header_count" in headers.columns else with_header_count(headers)
+
+
+def _counted_items(items: DataFrame, headers: DataFrame) -> DataFrame:
+    if "header_count" in items.columns:
+        return items
+    counts = headers.groupBy("order_id").agg(F.count(F.lit(1)).alias("header_count"))
+    return items.join(counts, "order_id")
+
+
+def candidate_pairs(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
+    """Every header-item pair that attribution may keep, with the order's header count.
+
+    One equi-join on ``(order_id, key)``: the key is NULL on both sides in a
+    single-header order, so its header meets every item through the null-safe
+    comparison, and it is the amount (header) or line total (item) otherwise, so a
+    multi-header order only yields its value-matched pairs.
+    """
+    headers = _counted(current_headers)
+    items = _counted_items(current_items, current_headers)
+    multi = F.col("header_count") > 1
+    h = headers.select(
+        "order_id",
+        "partner_id",
+        "customer_id",
+        "branch_id",
+        "order_day",
+        "amount_paid",
+        "header_count",
+        F.when(multi, F.col("amount_paid")).alias("match_key"),
+    )
+    i = items.select(
+        "order_id", "product_id", "quantity", "unit_price", "line_total", F.when(multi, F.col("line_total")).alias("key")
+    )
+    joined = h.join(i, (h["order_id"] == i["order_id"]) & h["match_key"].eqNullSafe(i["key"]))
+    return joined.select(h["order_id"], *ATTRIBUTED_COLUMNS[1:], "header_count")
+
+
 def matched_pairs(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
     """Header and item rows of multi-header orders whose amounts are exactly equal."""
-    multi = with_header_count(current_headers).where(F.col("header_count") > 1)
-    return _header_side(multi).join(_item_side(current_items), ["order_id", "amount_paid"]).select(
-        *ATTRIBUTED_COLUMNS
-    )
+    return candidate_pairs(current_headers, current_items).where(F.col("header_count") > 1).select(*ATTRIBUTED_COLUMNS)
 
 
 def untrackable_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -101,16 +137,15 @@ def attributed_items(current_headers: DataFrame, current_items: DataFrame) -> Da
 
     Single-header orders pair their only header with every item; multi-header orders
     that are not untrackable keep their value-matched pairs, and an item matching two
-    headers is attributed to both.
+    headers is attributed to both. Untrackability is judged per order with a window
+    over the order's matched pairs, so the pairs are not joined back to a summary.
     """
-    counted = with_header_count(current_headers)
-    single = _header_side(counted.where(F.col("header_count") == 1)).join(
-        current_items.select("order_id", "product_id", "quantity", "unit_price", "line_total"),
-        "order_id",
+    order = Window.partitionBy("order_id")
+    pairs = candidate_pairs(current_headers, current_items)
+    untrackable = (F.col("header_count") > 1) & (
+        F.size(F.collect_set("line_total").over(order)) < F.size(F.collect_set("product_id").over(order))
     )
-    pairs = matched_pairs(current_headers, current_items)
-    trackable = pairs.join(untrackable_from_pairs(pairs).select("order_id"), "order_id", "left_anti")
-    return single.select(*ATTRIBUTED_COLUMNS).unionByName(trackable.select(*ATTRIBUTED_COLUMNS))
+    return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
 
 
 def unmatched_headers(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:

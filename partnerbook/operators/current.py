@@ -76,65 +76,75 @@ def _first_reason(reasons: tuple[tuple[str, str], ...]) -> Column:
 class LatestDelivery:
     """The latest delivery of every order, valid or not, exact repeats once.
 
-    ``headers`` and ``items`` hold the rows of that delivery with a ``reason``
-    column (NULL for a sound row); ``orders`` has one row per order with its
-    ``latest_at`` and whether it is ``kept``.
+    ``rows`` holds header rows (``kind = 'h'``) and item rows (``kind = 'i'``) of each
+    order's latest delivery with their ``reason`` (NULL for a sound row), the order's
+    ``bad`` flag, ``header_count`` and order day; item rows of orders without any
+    header row are kept apart with ``kind = 'x'``.
     """
 
-    headers: DataFrame
-    items: DataFrame
-    orders: DataFrame
+    rows: DataFrame
 
-    def current_headers(self) -> DataFrame:
-        kept = self.orders.where("kept").select("order_id")
-        return self.headers.join(kept, "order_id", "left_semi").select(*CURRENT_HEADER_COLUMNS)
+    def current_headers(self, with_count: bool = False) -> DataFrame:
+        cols = list(CURRENT_HEADER_COLUMNS) + (["header_count"] if with_count else [])
+        return self.rows.where((F.col("kind") == "h") & ~F.col("bad")).select(*cols)
 
-    def current_items(self) -> DataFrame:
-        kept = self.orders.where("kept").select("order_id", "order_day")
+    def current_items(self, with_count: bool = False) -> DataFrame:
+        cols = list(CURRENT_ITEM_COLUMNS) + (["header_count"] if with_count else [])
         return (
-            self.items.join(kept, "order_id")
+            self.rows.where((F.col("kind") == "i") & ~F.col("bad"))
             .withColumn("line_total", line_total())
-            .select(*CURRENT_ITEM_COLUMNS)
+            .withColumn("order_day", F.col("day_of_order"))
+            .select(*cols)
         )
 
 
+def _typed_null(df: DataFrame, column: str) -> Column:
+    return F.lit(None).cast(df.schema[column].dataType).alias(column)
+
+
 def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestDelivery:
-    """Find each order's latest delivery and judge whether the order can be used."""
-    latest = Window.partitionBy("order_id")
-    headers = (
-        order_headers.select(*HEADER_COLUMNS)
-        .withColumn("latest_at", F.max("received_at").over(latest))
-        .where(F.col("received_at") == F.col("latest_at"))
-        .drop("latest_at")
-        .dropDuplicates()
-        .withColumn("order_day", order_day("order_date"))
-        .withColumn("reason", _first_reason(HEADER_REASONS))
+    """Find each order's latest delivery and judge whether the order can be used.
+
+    Header and item rows are unioned and handled in one pass keyed by ``order_id``:
+    a single shuffle serves the latest-delivery window, the removal of exact repeats
+    and the per-order validity flags of both tables.
+    """
+    item_only = ("product_id", "quantity", "unit_price")
+    header_only = ("order_date", "partner_id", "customer_id", "branch_id", "amount_paid")
+    headers = order_headers.select(
+        F.lit("h").alias("kind"),
+        *HEADER_COLUMNS,
+        *[_typed_null(order_items, c) for c in item_only],
     )
-    header_orders = headers.groupBy("order_id").agg(
-        F.max("received_at").alias("latest_at"),
-        F.bool_or(F.col("reason").isNotNull()).alias("bad_header"),
-        # All current headers of an order share its day; the smallest is taken if not.
-        F.min("order_day").alias("order_day"),
+    items = order_items.select(
+        F.lit("i").alias("kind"),
+        "order_id",
+        *[_typed_null(order_headers, c) for c in header_only],
+        *item_only,
+        "source_file",
+        "received_at",
     )
-    items = (
-        order_items.select(*ITEM_COLUMNS)
-        .join(
-            header_orders.select("order_id", F.col("latest_at").alias("received_at")),
-            ["order_id", "received_at"],
-            "left_semi",
+    order = Window.partitionBy("order_id")
+    is_header = F.col("kind") == "h"
+    reason = F.when(is_header, _first_reason(HEADER_REASONS)).otherwise(_first_reason(ITEM_REASONS))
+    rows = (
+        headers.unionByName(items)
+        .withColumn("latest_at", F.max(F.when(is_header, F.col("received_at"))).over(order))
+        .withColumn("latest_item_at", F.max("received_at").over(order))
+        .where(
+            (F.col("received_at") == F.col("latest_at"))
+            | (F.col("latest_at").isNull() & (F.col("received_at") == F.col("latest_item_at")))
         )
+        .withColumn("kind", F.when(F.col("latest_at").isNull(), F.lit("x")).otherwise(F.col("kind")))
+        .drop("latest_at", "latest_item_at")
         .dropDuplicates()
-        .withColumn("reason", _first_reason(ITEM_REASONS))
-    )
-    item_orders = items.groupBy("order_id").agg(
-        F.bool_or(F.col("reason").isNotNull()).alias("bad_item")
-    )
-    orders = (
-        header_orders.join(item_orders, "order_id", "left")
-        .withColumn("kept", ~F.col("bad_header") & ~F.coalesce(F.col("bad_item"), F.lit(False)))
-        .select("order_id", "latest_at", "order_day", "kept")
+        .withColumn("order_day", F.when(is_header, order_day("order_date")))
+        .withColumn("reason", F.when(F.col("kind") == "x", F.lit("no_header")).otherwise(reason))
+        .withColumn("bad", F.bool_or(F.col("reason").isNotNull()).over(order))
+        .withColumn("header_count", F.count(F.when(is_header, F.lit(1))).over(order))
+        .withColumn("day_of_order", F.min("order_day").over(order))
     )
-    return LatestDelivery(headers=headers, items=items, orders=orders)
+    return LatestDelivery(rows=rows)
 
 
 def current_order_headers(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -161,30 +171,11 @@ def quarantine_invalid_rows(order_headers: DataFrame, order_items: DataFrame) ->
     of an order that has no header rows at all get ``no_header``; for them the latest
     delivery is the greatest ``received_at`` among their own rows.
     """
-    delivery = latest_delivery(order_headers, order_items)
-    rejected = delivery.orders.where(~F.col("kept")).select("order_id")
-    cols = ["table_name", "order_id", "source_file", "received_at", "reason"]
-
-    def set_aside(rows: DataFrame, table: str) -> DataFrame:
-        return (
-            rows.join(rejected, "order_id", "left_semi")
-            .withColumn("reason", F.coalesce("reason", F.lit("order_rejected")))
-            .withColumn("table_name", F.lit(table))
-            .select(*cols)
-        )
-
-    headerless = (
-        order_items.select(*ITEM_COLUMNS)
-        .join(order_headers.select("order_id"), "order_id", "left_anti")
-        .withColumn("latest_at", F.max("received_at").over(Window.partitionBy("order_id")))
-        .where(F.col("received_at") == F.col("latest_at"))
-        .dropDuplicates(list(ITEM_COLUMNS))
-        .withColumn("reason", F.lit("no_header"))
-        .withColumn("table_name", F.lit("order_items"))
-        .select(*cols)
-    )
-    return (
-        set_aside(delivery.headers, "order_headers")
-        .unionByName(set_aside(delivery.items, "order_items"))
-        .unionByName(headerless)
+    rows = latest_delivery(order_headers, order_items).rows
+    return rows.where(F.col("bad")).select(
+        F.when(F.col("kind") == "h", F.lit("order_headers")).otherwise(F.lit("order_items")).alias("table_name"),
+        "order_id",
+        "source_file",
+        "received_at",
+        F.coalesce("reason", F.lit("order_rejected")).alias("reason"),
     )
