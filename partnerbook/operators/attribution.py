@@ -83,32 +83,36 @@ def _counted_items(items: DataFrame, headers: DataFrame) -> DataFrame:
     return items.join(counts, "order_id")
 
 
+# Match key of every row of a single-header order: wider than any decimal(18,2)
+# amount, so it never equals a real amount.
+SINGLE_HEADER_KEY = 10**17
+
+
 def candidate_pairs(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
     """Every header-item pair that attribution may keep, with the order's header count.
 
-    One equi-join on ``(order_id, key)``: the key is NULL on both sides in a
-    single-header order, so its header meets every item through the null-safe
-    comparison, and it is the amount (header) or line total (item) otherwise, so a
-    multi-header order only yields its value-matched pairs.
+    One equi-join on ``(order_id, match_key)``: in a single-header order both sides
+    carry the same out-of-range key, so its header meets every item; otherwise the key
+    is the amount paid (header) or the line total (item), so a multi-header order only
+    yields its value-matched pairs.
     """
     headers = _counted(current_headers)
     items = _counted_items(current_items, current_headers)
-    multi = F.col("header_count") > 1
+
+    def key(amount: str):
+        return (
+            F.when(F.col("header_count") > 1, F.col(amount))
+            .otherwise(F.lit(SINGLE_HEADER_KEY))
+            .cast("decimal(20,2)")
+            .alias("match_key")
+        )
+
     h = headers.select(
-        "order_id",
-        "partner_id",
-        "customer_id",
-        "branch_id",
-        "order_day",
-        "amount_paid",
-        "header_count",
-        F.when(multi, F.col("amount_paid")).alias("match_key"),
-    )
-    i = items.select(
-        "order_id", "product_id", "quantity", "unit_price", "line_total", F.when(multi, F.col("line_total")).alias("key")
+        "order_id", "partner_id", "customer_id", "branch_id", "order_day", "amount_paid", "header_count",
+        key("amount_paid"),
     )
-    joined = h.join(i, (h["order_id"] == i["order_id"]) & h["match_key"].eqNullSafe(i["key"]))
-    return joined.select(h["order_id"], *ATTRIBUTED_COLUMNS[1:], "header_count")
+    i = items.select("order_id", "product_id", "quantity", "unit_price", "line_total", key("line_total"))
+    return h.join(i, ["order_id", "match_key"]).select(*ATTRIBUTED_COLUMNS, "header_count")
 
 
 def matched_pairs(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
@@ -368,6 +372,7 @@ def _subset_claims(headers, items):
     if headers.empty or items.empty:
         return pd.DataFrame({c: [] for c in columns})
     items = items.reset_index(drop=True)
+    order_id = int(headers["order_id"].iloc[0])
     cents = [int(round(float(v) * 100)) for v in items["line_total"]]
     claims = []
     for h in headers.itertuples(index=False):
@@ -385,7 +390,7 @@ def _subset_claims(headers, items):
         for m in members:
             it = items.iloc[m]
             rows.append(
-                (int(it["order_id"]), partner, int(it["product_id"]), int(it["quantity"]),
+                (order_id, partner, int(it["product_id"]), int(it["quantity"]),
                  it["unit_price"], it["line_total"])
             )
     return pd.DataFrame(rows, columns=columns)
@@ -405,10 +410,10 @@ def multi_item_header_matching(current_headers: DataFrame, current_items: DataFr
     free = (
         current_items.join(unmatched.select("order_id").distinct(), "order_id", "left_semi")
         .join(attributed_lines, list(ITEM_KEY), "left_anti")
-        .select("order_id", "product_id", "quantity", "unit_price", "line_total")
+        .select(F.col("order_id").alias("item_order_id"), "product_id", "quantity", "unit_price", "line_total")
     )
     return (
         unmatched.groupBy("order_id")
-        .cogroup(free.groupBy("order_id"))
+        .cogroup(free.groupBy("item_order_id"))
         .applyInPandas(_subset_claims, schema=CLAIM_SCHEMA)
     )
