@@ -6,23 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Marker for NULL in delimited files this library writes, so that an empty text
+# value and a missing one stay different.
+NULL_MARKER = "\\N"
+
+
 def read_delimited(
-    spark: SparkSession, path: str, delimiter: str = "|", schema: StructType | None = None
+    spark: SparkSession,
+    path: str,
+    delimiter: str = "|",
+    schema: StructType | None = None,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read a delimited file with a header.
 
     Without a schema every column is text, as delivered; with one, values are parsed
-    into its types (ids, decimals, timestamps) and malformed values become NULL.
+    into its types (ids, decimals, timestamps) and malformed values become NULL. By
+    default an empty field is NULL; with ``null_value`` only that marker is NULL and
+    an empty field is empty text.
     """
     reader = spark.read.option("header", True).option("sep", delimiter)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, delimiter: str = "|") -> None:
-    """Write a table as delimited text with a header, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).option("sep", delimiter).csv(path)
+def write_delimited(df: DataFrame, path: str, delimiter: str = "|", null_value: str = NULL_MARKER) -> None:
+    """Write a table as delimited text with a header, replacing ``path``.
+
+    NULL is written as ``null_value`` and empty text as an empty quoted field.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("sep", delimiter)
+        .option("nullValue", null_value)
+        .option("emptyValue", '""')
+        .csv(path)
+    )
 
 
 def list_landing_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
