@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from partnerbook.operators import as_written as aw
-from partnerbook.operators.attribution import attributed_items
+from partnerbook.operators.attribution import attribute_within_orders, attributed_items
 from partnerbook.operators.current import latest_delivery
 from partnerbook.operators.curation import (
     commission_rows,
@@ -48,9 +48,7 @@ class CommissionChain:
     @cached_property
     def attributed(self) -> DataFrame:
         if not self.external_current:
-            return attributed_items(
-                self.delivery.current_headers(with_count=True), self.delivery.current_items(with_count=True)
-            )
+            return attribute_within_orders(self.delivery.rows)
         return attributed_items(self.current_headers, self.current_items)
 
     @cached_property

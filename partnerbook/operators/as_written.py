@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerbook.functions import as_double, order_day, unpadded_month_label
-from partnerbook.operators.curation import geography_chain, product_chain
+from partnerbook.operators.curation import bounded_broadcast, geography_chain, product_chain
 
 FLAT_RATE = 6
 PAIR_COLUMNS = (
@@ -126,8 +126,8 @@ def normalized_orders_as_written(
         F.lit("unit_price"),
         F.col("unit_price").cast("string"),
     )
-    rows = attributed.join(product_chain(products, subcategories, categories), "product_id").join(
-        geography_chain(branches, cities, states), "branch_id"
+    rows = attributed.join(bounded_broadcast(product_chain(products, subcategories, categories)), "product_id").join(
+        bounded_broadcast(geography_chain(branches, cities, states)), "branch_id"
     )
     return (
         rows.groupBy(*GROUP_KEYS)

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from partnerbook.functions import as_double
+from partnerbook.functions import as_double, line_total
 
 ATTRIBUTED_COLUMNS = (
     "order_id",
@@ -152,6 +152,41 @@ def attributed_items(current_headers: DataFrame, current_items: DataFrame) -> Da
     return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
 
 
+def attribute_within_orders(delivery_rows: DataFrame) -> DataFrame:
+    """Attribution done inside each order's partition of the latest-delivery rows.
+
+    The rows are already partitioned by ``order_id``, so each item row gets the list
+    of its order's header rows through a window (a handful per order) and keeps the
+    headers it matches: all of them in a single-header order, those with an equal
+    amount otherwise. No join and no further shuffle is needed; the result equals
+    ``attributed_items`` on the current headers and items.
+    """
+    order = Window.partitionBy("order_id")
+    is_header = F.col("kind") == "h"
+    header = F.struct("partner_id", "customer_id", "branch_id", "amount_paid")
+    kept = delivery_rows.where(~F.col("bad")).withColumn(
+        "order_headers", F.collect_list(F.when(is_header, header)).over(order)
+    )
+    items = kept.where(F.col("kind") == "i").withColumn("line_total", line_total())
+    matches = F.filter(
+        "order_headers", lambda h: (F.col("header_count") == 1) | (h["amount_paid"] == F.col("line_total"))
+    )
+    pairs = items.select(
+        "order_id",
+        F.col("day_of_order").alias("order_day"),
+        "product_id",
+        "quantity",
+        "unit_price",
+        "line_total",
+        "header_count",
+        F.explode(matches).alias("h"),
+    ).select("*", "h.partner_id", "h.customer_id", "h.branch_id", "h.amount_paid")
+    untrackable = (F.col("header_count") > 1) & (
+        F.size(F.collect_set("line_total").over(order)) < F.size(F.collect_set("product_id").over(order))
+    )
+    return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
+
+
 def unmatched_headers(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
     """Headers of trackable multi-header orders that no item of the order matches.
 

@@ -2,10 +2,12 @@
 
 The product chain (product -> subcategory -> category) and the geography chain
 (branch -> city -> state) are joined among the dimensions first, then once to the
-attributed items. The five fixed dimensions are a few kilobytes, so Spark's size
-check broadcasts them; products grow with the data and are never hinted, which
-leaves Spark to broadcast them while small and to sort-merge them (with adaptive
-skew splitting of the busiest product) once they are not.
+attributed items. Each chain is broadcast only after counting that it holds at most
+a bounded number of rows (the count stops one row past the bound). The geography
+chain is built from fixed dimensions and always passes; the product chain grows with
+the data, so beyond the bound it is joined by sort-merge, where adaptive execution
+splits the partition of the busiest product. Broadcasting both keeps the attributed
+rows partitioned by order, so the grouping that follows needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -48,6 +50,15 @@ BONUS_STEP = 10000
 BONUS_REWARD = 100
 
 
+# Largest dimension chain that is broadcast to every executor (a few tens of MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def product_chain(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
     """product_id -> subcategory_id, category_id; products whose chain breaks drop out."""
     return (
@@ -82,8 +93,8 @@ def normalized_orders(
     ``order_value`` keeps cents.
     """
     line = F.struct("product_id", "quantity", "unit_price")
-    rows = attributed.join(product_chain(products, subcategories, categories), "product_id").join(
-        geography_chain(branches, cities, states), "branch_id"
+    rows = attributed.join(bounded_broadcast(product_chain(products, subcategories, categories)), "product_id").join(
+        bounded_broadcast(geography_chain(branches, cities, states)), "branch_id"
     )
     return (
         rows.groupBy("order_id", "product_id", "partner_id", "state_id")
