@@ -129,8 +129,12 @@ def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestD
     reason = F.when(is_header, _first_reason(HEADER_REASONS)).otherwise(_first_reason(ITEM_REASONS))
     rows = (
         headers.unionByName(items)
-        .withColumn("latest_at", F.max(F.when(is_header, F.col("received_at"))).over(order))
-        .withColumn("latest_item_at", F.max("received_at").over(order))
+        .withColumns(
+            {
+                "latest_at": F.max(F.when(is_header, F.col("received_at"))).over(order),
+                "latest_item_at": F.max("received_at").over(order),
+            }
+        )
         .where(
             (F.col("received_at") == F.col("latest_at"))
             | (F.col("latest_at").isNull() & (F.col("received_at") == F.col("latest_item_at")))
@@ -140,9 +144,13 @@ def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestD
         .dropDuplicates()
         .withColumn("order_day", F.when(is_header, order_day("order_date")))
         .withColumn("reason", F.when(F.col("kind") == "x", F.lit("no_header")).otherwise(reason))
-        .withColumn("bad", F.bool_or(F.col("reason").isNotNull()).over(order))
-        .withColumn("header_count", F.count(F.when(is_header, F.lit(1))).over(order))
-        .withColumn("day_of_order", F.min("order_day").over(order))
+        .withColumns(
+            {
+                "bad": F.bool_or(F.col("reason").isNotNull()).over(order),
+                "header_count": F.count(F.when(is_header, F.lit(1))).over(order),
+                "day_of_order": F.min("order_day").over(order),
+            }
+        )
     )
     return LatestDelivery(rows=rows)
 
