@@ -50,8 +50,12 @@ def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of unusable orders with their reason, written as a table for correction at the source."""
     lt = Landing(spark, source_dir)
-    return _quarantine(lt.order_headers, lt.order_items)
+    wh = new_warehouse(spark, "quarantine")
+    wh.create_zones()
+    wh.replace(_quarantine(lt.order_headers, lt.order_items), wh.raw, "quarantine")
+    return wh.table(wh.raw, "quarantine")
 
 
 # Attribution ----------------------------------------------------------------------

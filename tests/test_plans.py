@@ -26,3 +26,8 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_statement_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(Q.order_match_audit(spark, sf_small, order_id=3000000261))
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,3000000261)]" in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
+    plan = _plan(Q.top_products_by_partner(spark, sf_small))
+    assert plan.count("WindowGroupLimit") == 2

@@ -127,3 +127,39 @@ def test_describe_lists_types_and_partition_columns(spark, sf_small):
     assert rows[("cities", "partition_value")] == ("string", True)
     assert rows[("order_headers", "received_at")] == ("timestamp_ntz", False)
     assert rows[("categories", "partner_rate")] == ("decimal(5,2)", False)
+
+
+def test_quarantine_and_current_rows_cover_latest_deliveries(spark, sf_small):
+    from partnerbook.operators.current import latest_delivery
+
+    lt = Landing(spark, sf_small)
+    quarantined = Q.quarantine_invalid_rows(spark, sf_small)
+    rows = latest_delivery(lt.order_headers, lt.order_items).rows
+    current = Q.current_order_headers(spark, sf_small).count() + Q.current_order_items(spark, sf_small).count()
+    assert current + quarantined.count() == rows.count()
+
+
+def test_batch_write_replaces_only_its_months(spark, sf_small):
+    wh = Q.new_warehouse(spark, "t-months")
+    wh.create_zones()
+    rf.write_curated(wh, CommissionChain(Landing(spark, sf_small)))
+    folder = wh.path(wh.curated, "order_commission")
+    before = {p: t for p, t in _files(folder).items() if "order_month=2022-06" not in p}
+    chain = CommissionChain(Landing(spark, sf_small))
+    june = chain.normalized.where(F.date_format("order_day", "yyyy-MM") == "2022-06")
+    chain.__dict__["normalized"] = june
+    rf.write_curated(wh, chain, replace_all=False)
+    assert {p: t for p, t in _files(folder).items() if "order_month=2022-06" not in p} == before
+    full = Q.partner_monthly_commission(spark, sf_small)
+    got = rf.read_report(wh)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_as_written_tables(spark, sf_small):
+    wh = Q.new_warehouse(spark, "t-as-written")
+    wh.create_zones()
+    chain = CommissionChain(Landing(spark, sf_small))
+    unique = rf.write_curated_as_written(wh, chain)
+    assert wh.exists(wh.curated, "normalized_orders_as_written") == unique
+    got = wh.table(wh.curated, "partner_commission_as_written").count()
+    assert got == Q.partner_commission_as_written(spark, sf_small).count()
