@@ -9,9 +9,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partnerbook.operators import as_written as aw
-from partnerbook.operators.attribution import attribute_within_orders, attributed_items
+from partnerbook.operators.attribution import (
+    ATTRIBUTED_COLUMNS,
+    attribute_within_orders,
+    attributed_items,
+    matched_pairs,
+    pairs_within_orders,
+)
 from partnerbook.operators.current import latest_delivery
 from partnerbook.operators.curation import (
     commission_rows,
@@ -45,6 +52,14 @@ class CommissionChain:
     def current_items(self) -> DataFrame:
         return self.delivery.current_items()
 
+    @cached_property
+    def matched_pairs(self) -> DataFrame:
+        """Value-matched header-item pairs of multi-header orders."""
+        if not self.external_current:
+            pairs = pairs_within_orders(self.delivery.rows)
+            return pairs.where(F.col("header_count") > 1).select(*ATTRIBUTED_COLUMNS)
+        return matched_pairs(self.current_headers, self.current_items)
+
     @cached_property
     def attributed(self) -> DataFrame:
         if not self.external_current:

@@ -152,14 +152,14 @@ def attributed_items(current_headers: DataFrame, current_items: DataFrame) -> Da
     return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
 
 
-def attribute_within_orders(delivery_rows: DataFrame) -> DataFrame:
-    """Attribution done inside each order's partition of the latest-delivery rows.
+def pairs_within_orders(delivery_rows: DataFrame) -> DataFrame:
+    """Candidate header-item pairs made inside each order's partition of the delivery rows.
 
     The rows are already partitioned by ``order_id``, so each item row gets the list
     of its order's header rows through a window (a handful per order) and keeps the
     headers it matches: all of them in a single-header order, those with an equal
     amount otherwise. No join and no further shuffle is needed; the result equals
-    ``attributed_items`` on the current headers and items.
+    ``candidate_pairs`` on the current headers and items.
     """
     order = Window.partitionBy("order_id")
     is_header = F.col("kind") == "h"
@@ -171,20 +171,34 @@ def attribute_within_orders(delivery_rows: DataFrame) -> DataFrame:
     matches = F.filter(
         "order_headers", lambda h: (F.col("header_count") == 1) | (h["amount_paid"] == F.col("line_total"))
     )
-    pairs = items.select(
-        "order_id",
-        F.col("day_of_order").alias("order_day"),
-        "product_id",
-        "quantity",
-        "unit_price",
-        "line_total",
-        "header_count",
-        F.explode(matches).alias("h"),
-    ).select("*", "h.partner_id", "h.customer_id", "h.branch_id", "h.amount_paid")
+    return (
+        items.select(
+            "order_id",
+            F.col("day_of_order").alias("order_day"),
+            "product_id",
+            "quantity",
+            "unit_price",
+            "line_total",
+            "header_count",
+            F.explode(matches).alias("h"),
+        )
+        .select("*", "h.partner_id", "h.customer_id", "h.branch_id", "h.amount_paid")
+        .select(*ATTRIBUTED_COLUMNS, "header_count")
+    )
+
+
+def attribute_within_orders(delivery_rows: DataFrame) -> DataFrame:
+    """Attribution without a join: in-order pairs, untrackable orders judged per order."""
+    order = Window.partitionBy("order_id")
     untrackable = (F.col("header_count") > 1) & (
         F.size(F.collect_set("line_total").over(order)) < F.size(F.collect_set("product_id").over(order))
     )
-    return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
+    return (
+        pairs_within_orders(delivery_rows)
+        .withColumn("untrackable", untrackable)
+        .where(~F.col("untrackable"))
+        .select(*ATTRIBUTED_COLUMNS)
+    )
 
 
 def unmatched_headers(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
@@ -247,7 +261,12 @@ def order_match_audit(
 
 def double_match_loss(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
     """Exact decimal matches that a comparison of binary doubles would miss."""
-    return matched_pairs(current_headers, current_items).where(
+    return double_match_loss_from_pairs(matched_pairs(current_headers, current_items))
+
+
+def double_match_loss_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Matched pairs whose double product differs from the double amount."""
+    return pairs.where(
         as_double("unit_price") * F.col("quantity").cast("double") != as_double("amount_paid")
     ).select("order_id", "partner_id", "product_id", "quantity", "unit_price", "amount_paid")
 

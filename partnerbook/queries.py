@@ -66,8 +66,7 @@ def multi_partner_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def untrackable_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _chain(spark, source_dir)
-    return at.untrackable_orders(c.current_headers, c.current_items)
+    return at.untrackable_from_pairs(_chain(spark, source_dir).matched_pairs)
 
 
 def attributed_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,8 +84,7 @@ def order_match_audit(spark: SparkSession, source_dir: str, order_id: int | None
 
 
 def double_match_loss(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _chain(spark, source_dir)
-    return at.double_match_loss(c.current_headers, c.current_items)
+    return at.double_match_loss_from_pairs(_chain(spark, source_dir).matched_pairs)
 
 
 def order_partner_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
