@@ -99,10 +99,36 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames).withColumn("passed", F.col("violations") == 0)
 
 
+def repeated_values_of(tables: Mapping[str, DataFrame], columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """Repeated values and the rows carrying them for many (table, column) pairs at once.
+
+    The checked columns of all tables are unpivoted into one (table, column, value)
+    frame and counted in a single grouped aggregation; a value is compared by its
+    text, which is exact for the id and name columns. Every pair gets a row, with
+    zeros when nothing repeats.
+    """
+    columns = list(columns)
+    cells = _union([_cells(tables[t], t, [c]) for t, c in columns])
+    repeats = (
+        cells.groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("repeated_values"), F.sum("n").cast("bigint").alias("repeated_rows"))
+    )
+    spark = next(iter(tables.values())).sparkSession
+    pairs = spark.createDataFrame(columns, "table_name string, column_name string")
+    return pairs.join(repeats, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("repeated_values", F.lit(0)).cast("bigint").alias("repeated_values"),
+        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
+    )
+
+
 def check_unique(tables: Mapping[str, DataFrame], columns: Iterable[tuple[str, str]]) -> DataFrame:
     """Whether each (table, column) can serve as a unique key."""
-    frames = [repeated_values(tables[t], t, c) for t, c in columns]
-    return _union(frames).withColumn("passed", F.col("repeated_values") == 0)
+    return repeated_values_of(tables, columns).withColumn("passed", F.col("repeated_values") == 0)
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, str, str]]) -> DataFrame | None:
@@ -120,13 +146,13 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, str, s
         cols = [c for t, c, k in rules if t == table and k == NOT_NULL]
         if cols:
             frames.append(not_null_counts(tables[table], table, cols).withColumn("rule", F.lit(NOT_NULL)))
-        for t, c, k in rules:
-            if t == table and k == UNIQUE:
-                frames.append(
-                    repeated_values(tables[t], t, c)
-                    .select("table_name", "column_name", F.col("repeated_values").alias("violations"))
-                    .withColumn("rule", F.lit(UNIQUE))
-                )
+    unique = [(t, c) for t, c, k in rules if k == UNIQUE]
+    if unique:
+        frames.append(
+            repeated_values_of(tables, unique)
+            .select("table_name", "column_name", F.col("repeated_values").alias("violations"))
+            .withColumn("rule", F.lit(UNIQUE))
+        )
     position = F.create_map(
         *[x for (t, c, k), i in order.items() for x in (F.lit(f"{t}.{c}.{k}"), F.lit(i))]
     )
@@ -175,42 +201,43 @@ def orphan_references(
     return _union(frames)
 
 
+def _cells(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
+    """One row per (table, column, value as text) of ``df``, with whether it is text."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.lit(c in text).alias("is_text"),
+                F.col(c).cast("string").alias("value"),
+            )
+            for c in columns
+        ]
+    )
+    return df.select(F.inline(cells))
+
+
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, exact distinct non-null values and text lengths.
 
-    Each table is unpivoted to (column, value) and counted per distinct value first,
-    so repeated values collapse before the shuffle; every figure then comes from that
-    grouped form in one more small aggregation.
+    All tables are unpivoted to (table, column, value) and counted per distinct value
+    first, so repeated values collapse before the shuffle; every figure then comes
+    from that grouped form in one more small aggregation. Values are compared as text,
+    which keeps distinctness for the integer, decimal, date and timestamp columns.
     """
-    frames = []
-    for name, df in tables.items():
-        text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        cells = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                for c in df.columns
-            ]
-        )
-        counted = (
-            df.select(F.inline(cells))
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        length = F.when(F.col("column_name").isin(*text), F.char_length("value")) if text else F.lit(None)
-        frames.append(
-            counted.groupBy("column_name").agg(
-                F.lit(name).alias("table_name"),
-                F.sum("n").cast("bigint").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                .cast("bigint")
-                .alias("null_count"),
-                F.count("value").alias("distinct_values"),
-                F.min(length).cast("int").alias("min_length"),
-                F.max(length).cast("int").alias("max_length"),
-            )
-        )
-    return _union(frames).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_values", "min_length", "max_length"
+    counted = (
+        _union([_cells(df, name, df.columns) for name, df in tables.items()])
+        .groupBy("table_name", "column_name", "is_text", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    length = F.when(F.col("is_text"), F.char_length("value"))
+    return counted.groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("value").alias("distinct_values"),
+        F.min(length).cast("int").alias("min_length"),
+        F.max(length).cast("int").alias("max_length"),
     )
 
 

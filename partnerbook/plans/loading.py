@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerbook.functions import null_like, order_day
-from partnerbook.operators.quality import NOT_NULL, UNIQUE, ValidationFailed
+from partnerbook.operators.quality import NOT_NULL, UNIQUE, ValidationFailed, repeated_values_of
 from partnerbook.plans.specs import SPEC_BY_NAME, TableSpec
 from partnerbook.plans.warehouse import Warehouse
 from partnerbook.sources.delimited import list_landing_files, read_delimited
@@ -36,25 +36,28 @@ class LoadResult:
 def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[dict]]:
     """Row count and every declared rule's result, in declared order.
 
-    The row count and all not-null rules come from one aggregation; each unique rule
-    is one grouped count. The report is small (one entry per rule) and returned to
-    the driver so that a gate can stop the load before anything is written.
+    The row count and all not-null rules come from one aggregation, and all unique
+    rules from one grouped count. The report is small (one entry per rule) and
+    returned to the driver so that a gate can stop the load before anything is written.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     not_null = [c for c, rule in spec.rules if rule == NOT_NULL]
+    unique = [c for c, rule in spec.rules if rule == UNIQUE]
     counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(null_like(c, types[c])).alias(f"nn_{i}") for i, c in enumerate(not_null)],
     ).first()
     nn_violations = {c: counts[f"nn_{i}"] for i, c in enumerate(not_null)}
+    uq_violations = {}
+    if unique:
+        found = repeated_values_of({spec.name: df}, [(spec.name, c) for c in unique]).collect()
+        uq_violations = {r.column_name: r.repeated_values for r in found}
     report = []
     for column, rule in spec.rules:
         if rule == NOT_NULL:
             violations = nn_violations[column]
         elif rule == UNIQUE:
-            violations = (
-                df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
-            )
+            violations = uq_violations[column]
         else:
             continue
         report.append(
