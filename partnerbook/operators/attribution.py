@@ -471,3 +471,32 @@ def multi_item_header_matching(current_headers: DataFrame, current_items: DataFr
         .cogroup(free.groupBy("item_order_id"))
         .applyInPandas(_subset_claims, schema=CLAIM_SCHEMA)
     )
+
+
+def unattributed_partner_value(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
+    """Per partner and month: headers no item could be attributed to, and their amount.
+
+    Headers of trackable multi-header orders that match no single item and claim no
+    unique set of items stay unattributed; the marketplace charges no commission on
+    their amount. Headers of untrackable orders are counted apart.
+    """
+    unmatched = unmatched_headers(current_headers, current_items)
+    claimed = multi_item_header_matching(current_headers, current_items).select("order_id", "partner_id").distinct()
+    open_headers = unmatched.join(claimed, ["order_id", "partner_id"], "left_anti").select(
+        "order_id", "partner_id", "amount_paid", "order_day", F.lit("unmatched").alias("cause")
+    )
+    untrackable = untrackable_orders(current_headers, current_items).select("order_id")
+    lost = current_headers.join(untrackable, "order_id", "left_semi").select(
+        "order_id", "partner_id", "amount_paid", "order_day", F.lit("untrackable").alias("cause")
+    )
+    rows = open_headers.unionByName(lost)
+    return rows.groupBy("partner_id", F.date_format("order_day", "yyyy-MM").alias("month")).agg(
+        F.count_if(F.col("cause") == "unmatched").alias("unmatched_headers"),
+        F.coalesce(F.sum(F.when(F.col("cause") == "unmatched", F.col("amount_paid"))), F.lit(0))
+        .cast("decimal(38,2)")
+        .alias("unmatched_amount"),
+        F.count_if(F.col("cause") == "untrackable").alias("untrackable_headers"),
+        F.coalesce(F.sum(F.when(F.col("cause") == "untrackable", F.col("amount_paid"))), F.lit(0))
+        .cast("decimal(38,2)")
+        .alias("untrackable_amount"),
+    )

@@ -469,3 +469,9 @@ def incremental_order_merge(spark: SparkSession, source_dir: str, days_per_commi
         buckets=8,
     )
     return store.current_headers()
+
+
+def unattributed_partner_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per partner and month: header amounts left without attributed items."""
+    c = _chain(spark, source_dir)
+    return at.unattributed_partner_value(c.current_headers, c.current_items)

@@ -54,3 +54,18 @@ def test_claims_in_spark(spark):
     ch, ci = current_orders(headers, items)
     got = sorted((r.partner_id, r.product_id) for r in multi_item_header_matching(ch, ci).collect())
     assert got == [(1, 100), (1, 101)]
+
+
+def test_unattributed_value_adds_up(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from partnerbook import queries as Q
+
+    got = Q.unattributed_partner_value(spark, sf_small).agg(
+        F.sum("unmatched_headers"), F.sum("untrackable_headers")
+    ).first()
+    unmatched = Q.unmatched_headers(spark, sf_small).count()
+    claimed = Q.multi_item_header_matching(spark, sf_small).select("order_id", "partner_id").distinct().count()
+    assert got[0] <= unmatched and got[0] >= unmatched - claimed
+    cov = Q.attribution_coverage(spark, sf_small).agg(F.sum("untrackable_headers")).first()[0]
+    assert got[1] == cov
