@@ -27,6 +27,7 @@ from partnerbook.operators.current import (
     ITEM_COLUMNS,
     latest_delivery,
 )
+from partnerbook.session import path_exists, remove_own_folder
 
 BUCKET = "bucket"
 STATE_HEADERS, STATE_ITEMS = "state_headers", "state_items"
@@ -67,14 +68,9 @@ class OrderStore:
             return self.schemas[table]
         return self.spark.read.parquet(self.path(table)).schema
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def read(self, table: str, buckets: list[int] | None = None) -> DataFrame | None:
         """A store table, optionally only some buckets (pruned at the scan)."""
-        if not self._exists(table):
+        if not path_exists(self.spark, self.path(table)):
             return None
         df = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
         return df.where(F.col(BUCKET).isin(buckets)) if buckets is not None else df
@@ -112,12 +108,6 @@ class OrderStore:
         for b in sorted(set(touched) - present):
             df.select(*data_columns).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{BUCKET}={b}")
 
-    def _remove(self, folder: str) -> None:
-        """Delete a staging folder this store made for the current batch."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
     def apply(self, headers: DataFrame, items: DataFrame, keep_before: bool = False) -> MergeResult | None:
         """Upsert one batch of landing rows.
 
@@ -173,7 +163,7 @@ class OrderStore:
             self._write(cur_h, CURRENT_HEADERS, touched, may_empty=True)
             self._write(cur_i, CURRENT_ITEMS, touched, may_empty=True)
         finally:
-            self._remove(staging)
+            remove_own_folder(self.spark, staging)
         return MergeResult(touched_orders, before, None)
 
 
@@ -185,11 +175,9 @@ class Progress:
         self.path = path
 
     def last(self):
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("batch")).first()
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return None
-        return row[0] if row else None
+        return self.spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
 
     def commit(self, batch) -> None:
         self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.path)

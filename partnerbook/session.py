@@ -44,3 +44,21 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique name, used for the zones of one warehouse."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever storage Spark reads it from."""
+    p, fs = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    p, fs = _filesystem(spark, path)
+    fs.delete(p, True)

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from partnerbook.session import path_exists
 
 
 def append_new_rows(
@@ -27,7 +23,7 @@ def append_new_rows(
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates()
-    if _exists(spark, target):
+    if path_exists(spark, target):
         existing = spark.read.schema(rows.schema).parquet(target)
         keys = [r[0] for r in rows.select(narrow_by).distinct().collect()]
         existing = existing.where(F.col(narrow_by).isin(keys))

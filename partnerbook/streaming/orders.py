@@ -20,7 +20,7 @@ from partnerbook.operators.curation import REPORT_COLUMNS
 from partnerbook.operators.current import HEADER_COLUMNS, ITEM_COLUMNS
 from partnerbook.plans.merge import MergeResult, OrderStore
 from partnerbook.sources import Landing
-from partnerbook.streaming.ingest import _exists
+from partnerbook.session import path_exists
 
 KIND = "kind"
 
@@ -186,7 +186,7 @@ def idle_alerts_follow_up(target: str, gap_days: int = 30) -> FollowUp:
         partners = _changed_rows(store, result).select("partner_id").distinct()
         fresh = idle_alerts(store.current_headers().join(partners, "partner_id", "left_semi"), gap_days)
         merged = fresh
-        if _exists(spark, target):
+        if path_exists(spark, target):
             old = spark.read.schema(ALERT_SCHEMA).parquet(target)
             merged = old.join(partners, "partner_id", "left_anti").unionByName(fresh)
         staged = f"{target}.next"
