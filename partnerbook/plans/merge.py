@@ -40,11 +40,21 @@ def order_bucket(buckets: int) -> F.Column:
 
 @dataclass
 class MergeResult:
-    """The orders a batch touched and, if asked for, their current header rows before it."""
+    """The orders a batch touched and, if asked for, their current header rows before it.
 
+    Both are staged on shared storage; ``release`` removes them once the jobs that
+    derive results from the batch are done with them.
+    """
+
+    spark: SparkSession
     touched_orders: DataFrame
-    before: list | None
-    after: None = None
+    before: DataFrame | None = None
+    staged: tuple[str, ...] = ()
+
+    def release(self) -> None:
+        for folder in self.staged:
+            remove_own_folder(self.spark, folder)
+        self.staged = ()
 
 
 class OrderStore:
@@ -123,6 +133,7 @@ class OrderStore:
         if not touched:
             return None
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        done = False
         try:
             all_h, all_i = batch_h, batch_i
             old_h, old_i = self.read(STATE_HEADERS, touched), self.read(STATE_ITEMS, touched)
@@ -148,23 +159,32 @@ class OrderStore:
             delivery = latest_delivery(state_h, state_i)
             cur_h = self._stage(delivery.current_headers().withColumn(BUCKET, bucket), f"{staging}/current_headers")
             cur_i = self._stage(delivery.current_items().withColumn(BUCKET, bucket), f"{staging}/current_items")
-            touched_orders = batch_h.select("order_id").union(batch_i.select("order_id")).distinct()
-            before = None
+            touched_orders = self._stage(
+                batch_h.select("order_id").union(batch_i.select("order_id")).distinct(), f"{staging}-orders"
+            )
+            before, before_path = None, None
             if keep_before:
                 old = self.read(CURRENT_HEADERS, touched)
+                before_path = f"{staging}-before"
                 before = self._stage(
                     (old if old is not None else cur_h.limit(0))
                     .join(touched_orders, "order_id", "left_semi")
                     .select(*CURRENT_HEADER_COLUMNS),
-                    f"{staging}/before",
-                ).collect()
+                    before_path,
+                )
             self._write(state_h, STATE_HEADERS, touched, may_empty=False)
             self._write(state_i, STATE_ITEMS, touched, may_empty=True)
             self._write(cur_h, CURRENT_HEADERS, touched, may_empty=True)
             self._write(cur_i, CURRENT_ITEMS, touched, may_empty=True)
+            done = True
         finally:
             remove_own_folder(self.spark, staging)
-        return MergeResult(touched_orders, before, None)
+            if not done:
+                for extra in (f"{staging}-orders", f"{staging}-before"):
+                    if path_exists(self.spark, extra):
+                        remove_own_folder(self.spark, extra)
+        staged = (f"{staging}-orders",) + ((before_path,) if before_path else ())
+        return MergeResult(self.spark, touched_orders, before, staged)
 
 
 class Progress:
@@ -212,10 +232,12 @@ def merge_daily_batches(
     for i in range(0, len(pending), days_per_commit):
         group = pending[i : i + days_per_commit]
         lo, hi = F.lit(group[0]).cast("date"), F.lit(group[-1]).cast("date")
-        store.apply(
+        result = store.apply(
             order_headers.where(day.between(lo, hi)),
             order_items.where(day.between(lo, hi)),
         )
+        if result is not None:
+            result.release()
         progress.commit(group[-1])
         commits += 1
         if stop_after is not None and commits >= stop_after:

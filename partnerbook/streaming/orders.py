@@ -69,8 +69,11 @@ def start_current_orders(
         finally:
             rows.unpersist()
         if result is not None:
-            for follow_up in follow_ups:
-                follow_up(store, result)
+            try:
+                for follow_up in follow_ups:
+                    follow_up(store, result)
+            finally:
+                result.release()
 
     writer = tagged_union(headers, items).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -79,9 +82,8 @@ def start_current_orders(
 
 def _changed_rows(store: OrderStore, result: MergeResult) -> DataFrame:
     """Current header rows of the touched orders before and after the batch."""
-    spark = store.spark
     after = store.current_headers().join(result.touched_orders, "order_id", "left_semi")
-    before = spark.createDataFrame(result.before, after.schema) if result.before else after.limit(0)
+    before = result.before if result.before is not None else after.limit(0)
     return before.unionByName(after)
 
 
