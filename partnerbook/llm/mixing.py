@@ -39,7 +39,7 @@ class Mix:
     block_words: int = 4096
     seed: int = 3
     #: Rows whose order one task works out at a time, about.
-    range_rows: int = 16384
+    range_rows: int = 4096
 
 
 def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:

@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partnerbook.llm import quality, toxicity
+from partnerbook.llm.columns import remainder
+from partnerbook.llm.decontamination import mark_contamination
+from partnerbook.llm.learning import score_columns
 from partnerbook.llm.mixing import plan_mix
 from partnerbook.llm.sharding import shard_rows
+from partnerbook.llm.simhash import near_duplicates
 
 SHARDS = 16
 
@@ -44,3 +49,44 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     planned = plan_mix(docs)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; a third of the labelled ids is held out of training."""
+    return _scored(spark, folder, 3, 1, quality.train, quality.score_quality)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the labelled ids is held out of training."""
+    return _scored(spark, folder, 5, 0, toxicity.train, toxicity.score_toxicity)
+
+
+def _scored(spark, folder, folds, held_fold, train, score) -> DataFrame:
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = remainder(F.col("doc_id"), folds) == held_fold
+    model = train(docs, table(spark, folder, "labels").where(~held_out))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), *score_columns(F.col("score")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints are linked, at most two bits apart."""
+    groups = near_duplicates(table(spark, folder, "documents"))
+    return groups.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = mark_contamination(docs, table(spark, folder, "benchmark")).select("doc_id", "found.*")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -19,7 +19,7 @@ from partnerbook.llm.columns import ROW, packed, unpacked
 from partnerbook.llm.hypergeometric import contingency_table
 
 #: Rows that one task permutes at a time, about.
-BLOCK_ROWS = 16384
+BLOCK_ROWS = 4096
 
 
 def shard_rows(
