@@ -106,13 +106,11 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     Columns are those of ``docs`` and ``shard``. See :func:`plan_mix` for odd values.
     """
-    names = [name for name in docs.columns if name != "shard"]
-    planned = packed(docs)
-    planned = plan_mix(planned.select(ROW, f"{ROW}.text", f"{ROW}.source"), mix)
-    copies = planned.select(ROW, F.posexplode("shards").alias("copy", "shard"))
-    shuffled = copies.repartition("shard", F.pmod(F.xxhash64(ROW, "copy"), F.lit(64)))
-    ordered = shuffled.sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed + 1), ROW, "copy"))
-    return ordered.select(*(F.col(ROW)[name].alias(name) for name in names), "shard")
+    rows = packed(docs).select(ROW, F.col(ROW)["text"].alias("text"), F.col(ROW)["source"].alias("source"))
+    copies = plan_mix(rows, mix).select(ROW, F.posexplode("shards").alias("copy", "shard"))
+    key = F.xxhash64(F.lit(mix.seed + 1), ROW, "copy")
+    parts = copies.repartition("shard", F.pmod(key, F.lit(64)))
+    return unpacked(parts.sortWithinPartitions("shard", key).select(ROW, "shard"), "shard")
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
