@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerbook.llm import quality, toxicity
+from partnerbook.llm import licences, quality, toxicity
 from partnerbook.llm.columns import remainder
 from partnerbook.llm.decontamination import mark_contamination
 from partnerbook.llm.learning import score_columns
 from partnerbook.llm.mixing import plan_mix
 from partnerbook.llm.sharding import shard_rows
 from partnerbook.llm.simhash import near_duplicates
+from partnerbook.llm.surrogates import replace_personal_data
 
 SHARDS = 16
 
@@ -90,3 +91,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that notices in every document name."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licences.document_licences(docs, licences.train(docs))
+
+
+def documents_without_personal_data(
+    spark: SparkSession, folder: str, key: str = "change this key"
+) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, key)
