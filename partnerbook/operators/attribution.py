@@ -382,6 +382,7 @@ CLAIM_SCHEMA = StructType(
         StructField("line_total", DecimalType(18, 2)),
     ]
 )
+HEADER_CLAIM_SCHEMA = StructType([*CLAIM_SCHEMA.fields, StructField("amount_paid", DecimalType(18, 2))])
 
 
 def _unique_subset(cents: list[int], target: int) -> tuple[int, ...] | None:
@@ -422,35 +423,40 @@ def _subset_claims(headers, items):
     """Per order: claim free items for unmatched headers by unique subset sums."""
     import pandas as pd
 
-    columns = [f.name for f in CLAIM_SCHEMA.fields]
+    columns = [f.name for f in HEADER_CLAIM_SCHEMA.fields]
     if headers.empty or items.empty:
         return pd.DataFrame({c: [] for c in columns})
     items = items.reset_index(drop=True)
     order_id = int(headers["order_id"].iloc[0])
-    cents = [int(round(float(v) * 100)) for v in items["line_total"]]
+    cents = [int(v * 100) for v in items["line_total"]]
     claims = []
     for h in headers.itertuples(index=False):
-        members = _unique_subset(cents, int(round(float(h.amount_paid) * 100)))
+        members = _unique_subset(cents, int(h.amount_paid * 100))
         if members is not None:
-            claims.append((int(h.partner_id), members))
+            claims.append((int(h.partner_id), h.amount_paid, members))
     owners: dict[int, int] = {}
-    for _, members in claims:
+    for *_, members in claims:
         for m in members:
             owners[m] = owners.get(m, 0) + 1
     rows = []
-    for partner, members in claims:
+    for partner, paid, members in claims:
         if any(owners[m] > 1 for m in members):
             continue
         for m in members:
             it = items.iloc[m]
             rows.append(
                 (order_id, partner, int(it["product_id"]), int(it["quantity"]),
-                 it["unit_price"], it["line_total"])
+                 it["unit_price"], it["line_total"], paid)
             )
     return pd.DataFrame(rows, columns=columns)
 
 
 def multi_item_header_matching(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
+    """The items that header_claims gives to unmatched headers."""
+    return header_claims(current_headers, current_items).drop("amount_paid")
+
+
+def header_claims(current_headers: DataFrame, current_items: DataFrame) -> DataFrame:
     """Give an unmatched header the unique set of two or more free items adding up to it.
 
     Free items are current items of the order in no attributed pair. A header with no
@@ -469,7 +475,7 @@ def multi_item_header_matching(current_headers: DataFrame, current_items: DataFr
     return (
         unmatched.groupBy("order_id")
         .cogroup(free.groupBy("item_order_id"))
-        .applyInPandas(_subset_claims, schema=CLAIM_SCHEMA)
+        .applyInPandas(_subset_claims, schema=HEADER_CLAIM_SCHEMA)
     )
 
 
@@ -481,8 +487,10 @@ def unattributed_partner_value(current_headers: DataFrame, current_items: DataFr
     their amount. Headers of untrackable orders are counted apart.
     """
     unmatched = unmatched_headers(current_headers, current_items)
-    claimed = multi_item_header_matching(current_headers, current_items).select("order_id", "partner_id").distinct()
-    open_headers = unmatched.join(claimed, ["order_id", "partner_id"], "left_anti").select(
+    # A partner may have several headers in an order, so the amount tells which one is claimed.
+    header = ["order_id", "partner_id", "amount_paid"]
+    claimed = header_claims(current_headers, current_items).select(*header).distinct()
+    open_headers = unmatched.join(claimed, header, "left_anti").select(
         "order_id", "partner_id", "amount_paid", "order_day", F.lit("unmatched").alias("cause")
     )
     untrackable = untrackable_orders(current_headers, current_items).select("order_id")

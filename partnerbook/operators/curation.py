@@ -50,15 +50,6 @@ BONUS_STEP = 10000
 BONUS_REWARD = 100
 
 
-# Largest dimension chain that is broadcast to every executor (a few tens of MB).
-BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def product_chain(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
     """product_id -> subcategory_id, category_id; products whose chain breaks drop out."""
     return (
@@ -93,8 +84,8 @@ def normalized_orders(
     ``order_value`` keeps cents.
     """
     line = F.struct("product_id", "quantity", "unit_price")
-    rows = attributed.join(bounded_broadcast(product_chain(products, subcategories, categories)), "product_id").join(
-        bounded_broadcast(geography_chain(branches, cities, states)), "branch_id"
+    rows = attributed.join(product_chain(products, subcategories, categories), "product_id").join(
+        geography_chain(branches, cities, states), "branch_id"
     )
     return (
         rows.groupBy("order_id", "product_id", "partner_id", "state_id")
@@ -146,9 +137,12 @@ def partner_monthly_commission(
     """Gross commission, volume bonus and payable amount per partner and month.
 
     ``gross`` is the exact monthly sum rounded half away from zero to cents; the
-    bonus is computed on the unrounded sum; ``payable = gross - bonus``. The bonus
+    bonus counts the full steps in the unrounded sum; ``payable = gross - bonus``. The bonus
     is a discount because the partner pays the commission.
     """
+    # Dividing decimals rounds the quotient, which could complete a step; whole numbers do not.
+    whole = F.floor("s").cast("bigint")
+    steps = (whole - F.pmod(whole, F.lit(step))) / F.lit(step)
     return (
         commission.groupBy("partner_id", month_label("order_day").alias("month"))
         .agg(F.sum("commission").alias("s"))
@@ -156,7 +150,7 @@ def partner_monthly_commission(
             "partner_id",
             "month",
             F.round("s", 2).cast("decimal(18,2)").alias("gross"),
-            (F.floor(F.col("s") / F.lit(step)).cast("bigint") * F.lit(reward)).cast("bigint").alias("bonus"),
+            (steps * F.lit(reward)).cast("bigint").alias("bonus"),
         )
         .withColumn("payable", (F.col("gross") - F.col("bonus")).cast("decimal(18,2)"))
         .select(*REPORT_COLUMNS)

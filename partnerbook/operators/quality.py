@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -22,6 +22,9 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 KNOWN_RULES = (NOT_NULL, UNIQUE)
 RULE_REPORT_COLUMNS = ("table_name", "column_name", "rule", "violations", "passed")
+RULE_REPORT_SCHEMA = (
+    "table_name string, column_name string, rule string, violations bigint, passed boolean, position int"
+)
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,12 @@ class CustomRule:
 class ValidationFailed(Exception):
     """A gated load found failed rules; ``report`` holds one dict per rule."""
 
-    def __init__(self, table: str, report: list[dict]):
+    def __init__(self, table: str, report: list[dict], rows: int):
         failed = [r for r in report if not r["passed"]]
         super().__init__(f"{len(failed)} rule(s) failed on {table}: {failed}")
         self.table = table
         self.report = report
+        self.rows = rows
 
 
 def _long(df: DataFrame, pairs: list[tuple[str, str, Column]], keys: tuple[str, ...]) -> DataFrame:
@@ -131,15 +135,15 @@ def check_unique(tables: Mapping[str, DataFrame], columns: Iterable[tuple[str, s
     return repeated_values_of(tables, columns).withColumn("passed", F.col("repeated_values") == 0)
 
 
-def run_rules(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, str, str]]) -> DataFrame | None:
+def run_rules(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Run (table, column, rule) rules; unknown rule names are ignored.
 
-    Returns one row per rule with ``violations`` and ``passed``, or None for no rules.
+    Returns one row per rule with ``violations`` and ``passed``; no rules give no rows.
     Not-null rules of one table share a single aggregation.
     """
     rules = [r for r in rules if r[2] in KNOWN_RULES]
     if not rules:
-        return None
+        return SparkSession.active().createDataFrame([], RULE_REPORT_SCHEMA)
     order = {r: i for i, r in enumerate(rules)}
     frames = []
     for table in dict.fromkeys(t for t, _, _ in rules):
@@ -232,13 +236,19 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     length = F.when(F.col("is_text"), F.char_length("value"))
-    return counted.groupBy("table_name", "column_name").agg(
+    figures = counted.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").alias("distinct_values"),
         F.min(length).cast("int").alias("min_length"),
         F.max(length).cast("int").alias("max_length"),
     )
+    # An empty table has no cells, yet its columns are listed.
+    columns = [(name, column) for name, df in tables.items() for column in df.columns]
+    listed = SparkSession.active().createDataFrame(columns, "table_name string, column_name string")
+    return listed.join(figures, ["table_name", "column_name"], "left").fillna(
+        0, ["row_count", "null_count", "distinct_values"]
+    )
 
 
 def duplicate_deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partnerbook.functions import null_like, order_day
 from partnerbook.operators.quality import NOT_NULL, UNIQUE, ValidationFailed, repeated_values_of
-from partnerbook.plans.specs import SPEC_BY_NAME, TableSpec
+from partnerbook.plans.specs import LANDING_SPECS, TableSpec
 from partnerbook.plans.warehouse import Warehouse
 from partnerbook.sources.delimited import list_landing_files, read_delimited
 
@@ -34,9 +35,9 @@ class LoadResult:
 
 
 def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[dict]]:
-    """Row count and every declared rule's result, in declared order.
+    """Row count and every rule's result: the declared rules in order, then the user's checks.
 
-    The row count and all not-null rules come from one aggregation, and all unique
+    The row count, all not-null rules and all checks come from one aggregation, and all unique
     rules from one grouped count. The report is small (one entry per rule) and
     returned to the driver so that a gate can stop the load before anything is written.
     """
@@ -46,6 +47,10 @@ def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[dict]]:
     counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(null_like(c, types[c])).alias(f"nn_{i}") for i, c in enumerate(not_null)],
+        *[
+            F.count_if(F.coalesce(check.violation(F.col(c)), F.lit(True))).alias(f"check_{i}")
+            for i, (c, check) in enumerate(spec.checks)
+        ],
     ).first()
     nn_violations = {c: counts[f"nn_{i}"] for i, c in enumerate(not_null)}
     uq_violations = {}
@@ -64,6 +69,12 @@ def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[dict]]:
             {"table_name": spec.name, "column_name": column, "rule": rule, "violations": int(violations),
              "passed": violations == 0}
         )
+    for i, (column, check) in enumerate(spec.checks):
+        violations = int(counts[f"check_{i}"])
+        report.append(
+            {"table_name": spec.name, "column_name": column, "rule": check.name, "violations": violations,
+             "passed": bool(check.passes(violations, int(counts["rows"])))}
+        )
     return int(counts["rows"]), report
 
 
@@ -73,7 +84,7 @@ def with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
         return df
     source, kind = spec.partition
     if kind == "date":
-        return df.withColumn(spec.partition_column, order_day(source))
+        return df.withColumn(spec.partition_column, order_day(F.col(source).cast("string")))
     return df.withColumn(spec.partition_column, F.col(source).cast("string"))
 
 
@@ -88,7 +99,7 @@ def load_table(
     rows, report = validate(df, spec)
     result = LoadResult(spec.name, rows, report)
     if gate and result.rules_failed:
-        raise ValidationFailed(spec.name, report)
+        raise ValidationFailed(spec.name, report, rows)
     out = with_partition(df, spec)
     if append:
         warehouse.append(out, warehouse.raw, spec.name, spec.partition_column)
@@ -105,7 +116,13 @@ def read_landing_file(spark: SparkSession, path: str, spec: TableSpec) -> DataFr
     return spark.read.parquet(path)
 
 
-def initial_load(spark: SparkSession, warehouse: Warehouse, landing_folder: str, gate: bool = True) -> list[LoadResult]:
+def initial_load(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    landing_folder: str,
+    gate: bool = True,
+    specs: Iterable[TableSpec] = LANDING_SPECS,
+) -> list[LoadResult]:
     """Create the zones and load every landing file that has a spec into the raw zone.
 
     A file with no spec is skipped with a warning. With the gate on, a table whose
@@ -113,9 +130,10 @@ def initial_load(spark: SparkSession, warehouse: Warehouse, landing_folder: str,
     report of every rule is kept as a table next to the zones.
     """
     warehouse.create_zones()
+    by_name = {spec.name: spec for spec in specs}
     results = []
     for name, path in list_landing_files(spark, landing_folder):
-        spec = SPEC_BY_NAME.get(name)
+        spec = by_name.get(name)
         if spec is None:
             log.warning("no load spec for %s; skipped", path)
             continue
@@ -124,8 +142,7 @@ def initial_load(spark: SparkSession, warehouse: Warehouse, landing_folder: str,
             results.append(load_table(warehouse, df, spec, gate=gate))
         except ValidationFailed as failed:
             log.warning("%s", failed)
-            rows = int(df.count())
-            results.append(LoadResult(spec.name, rows, failed.report, written=False))
+            results.append(LoadResult(spec.name, failed.rows, failed.report, written=False))
     save_validation_report(spark, warehouse, results)
     return results
 
@@ -152,3 +169,10 @@ def rule_report(spark: SparkSession, report: list[dict]) -> DataFrame:
     """A load's rule report as a DataFrame, in rule order."""
     rows = [(r["column_name"], r["rule"], r["violations"], r["passed"]) for r in report]
     return spark.createDataFrame(rows, "column_name string, rule string, violations bigint, passed boolean")
+
+
+def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """One row per table and rule of a load, with whether the table was written."""
+    rows = [(*(r[k] for k in REPORT_FIELDS), result.written) for result in results for r in result.report]
+    schema = "table_name string, column_name string, rule string, violations bigint, passed boolean, written boolean"
+    return spark.createDataFrame(rows, schema)

@@ -7,17 +7,36 @@ the order day of text dates, ``string`` the value as text).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 NN, UQ = "not_null", "unique"
 
 
+@dataclass(frozen=True)
+class ColumnCheck:
+    """A user's own rule for a whole column.
+
+    ``violation`` tells of one value whether it breaks the rule; ``passes`` decides from
+    the number of violations and of rows, by default that there may be none.
+    """
+
+    name: str
+    violation: Callable[[Column], Column]
+    passes: Callable[[int, int], bool] = lambda violations, rows: violations == 0
+
+
 @dataclass(frozen=True)
 class TableSpec:
+    """How a table is loaded: rules and user checks per column, and its partition column."""
+
     name: str
     rules: tuple[tuple[str, str], ...] = ()
     partition: tuple[str, str] | None = None
     delimiter: str = "|"
+    checks: tuple[tuple[str, ColumnCheck], ...] = ()
 
     @property
     def partition_column(self) -> str | None:

@@ -17,10 +17,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
-
 log = logging.getLogger(__name__)
 
+#: Folder value of the partition that holds rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """Raw and curated zones under one root folder."""
@@ -94,7 +95,12 @@ class Warehouse:
             self.spark.sql(
                 f"ALTER TABLE {self.name(zone, table)} DROP IF EXISTS PARTITION ({partition_by} = '{value}')"
             )
-        self.spark.sql(f"ALTER TABLE {self.name(zone, table)} RECOVER PARTITIONS")
+        # Only what was written is added: looking for folders would find the emptied ones again.
+        for value in partition_values(df, partition_by):
+            spec = "NULL" if value == NULL_PARTITION else f"'{value}'"
+            self.spark.sql(
+                f"ALTER TABLE {self.name(zone, table)} ADD IF NOT EXISTS PARTITION ({partition_by} = {spec})"
+            )
         self.spark.sql(f"REFRESH TABLE {self.name(zone, table)}")
 
     def describe(self, zone: str) -> list[tuple[str, str, str, bool]]:
@@ -113,18 +119,16 @@ class Warehouse:
 def cluster_for_write(df: DataFrame, *partition_by: str) -> DataFrame:
     """Group rows by partition value so each task writes few partitions.
 
-    Range partitioning on (partition values, row hash) keeps a small partition in one
-    task (one file) instead of one small file per task and partition, while a large
-    partition is still split over several tasks by the hash.
+    A small partition lands in one task (one file) instead of one small file per task
+    and partition; adaptive execution splits a large one over several tasks.
     """
-    atomic = [f.name for f in df.schema.fields if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
-    return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*atomic))
+    return df.hint("rebalance", *partition_by)
 
 
 def partition_values(df: DataFrame, column: str) -> list[str]:
     """Distinct values of a partition column as folder names (small: one per partition)."""
     values = [r[0] for r in df.select(column).distinct().collect()]
-    return ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
+    return [NULL_PARTITION if v is None else str(v) for v in values]
 
 
 def month_bounds(month: str):

@@ -28,7 +28,14 @@ from partnerbook.operators.quality import ValidationFailed
 from partnerbook.plans import loading as ld
 from partnerbook.plans import merge as mg
 from partnerbook.plans import refresh as rf
-from partnerbook.plans.specs import LANDING_SPECS, ORDER_REFERENCES, SPEC_BY_NAME, UNIQUE_KEY_CHECKS
+from partnerbook.plans.specs import (
+    LANDING_SPECS,
+    ORDER_REFERENCES,
+    SPEC_BY_NAME,
+    UNIQUE_KEY_CHECKS,
+    ColumnCheck,
+    TableSpec,
+)
 from partnerbook.plans.warehouse import Warehouse
 from partnerbook.session import run_folder
 from partnerbook.sources import Landing, ReceivedBefore, ZoneTables
@@ -351,6 +358,35 @@ def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return ld.load_summary(spark, ld.initial_load(spark, wh, source_dir, gate=True))
 
 
+# A user's own tables, with checks beside the built-in rules.
+NOT_NEGATIVE = ColumnCheck("not_negative", lambda c: c.isNull() | F.isnan(c) | (c < 0))
+MOSTLY_FILLED = ColumnCheck(
+    "mostly_filled", lambda c: c.isNull(), lambda violations, rows: violations <= 0.05 * rows
+)
+TRADE_SPECS = (
+    TableSpec(
+        "supplier",
+        (("s_suppkey", qa.NOT_NULL), ("s_suppkey", qa.UNIQUE)),
+        checks=(("s_acctbal", NOT_NEGATIVE),),
+    ),
+    TableSpec(
+        "orders",
+        (("o_orderkey", qa.NOT_NULL), ("o_orderkey", qa.UNIQUE)),
+        partition=("o_orderdate", "date"),
+        checks=(("o_custkey", MOSTLY_FILLED),),
+    ),
+    TableSpec("part", (("p_partkey", qa.NOT_NULL), ("p_partkey", qa.UNIQUE)), partition=("p_brand", "string")),
+)
+
+
+def user_spec_load(
+    spark: SparkSession, source_dir: str, specs: tuple[TableSpec, ...] = TRADE_SPECS
+) -> DataFrame:
+    """Load the tables that the caller's specs name; one row per table and rule."""
+    wh = new_warehouse(spark, "user-load")
+    return ld.load_report(spark, ld.initial_load(spark, wh, source_dir, specs=specs))
+
+
 def warehouse_describe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns, types and partition column of every raw table after a load with the gate off."""
     wh = new_warehouse(spark, "describe")

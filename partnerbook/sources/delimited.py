@@ -26,6 +26,7 @@ def read_delimited(
     an empty field is empty text.
     """
     reader = spark.read.option("header", True).option("sep", delimiter)
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if null_value is not None:
         reader = reader.option("nullValue", null_value).option("emptyValue", "")
     if schema is not None:
@@ -44,6 +45,8 @@ def write_delimited(df: DataFrame, path: str, delimiter: str = "|", null_value:
         .option("sep", delimiter)
         .option("nullValue", null_value)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -16,8 +16,8 @@ def append_new_rows(
 ) -> None:
     """Append the batch's distinct rows that the target does not hold yet.
 
-    An exact repeat carries the same ``received_at``, so only target rows with the
-    batch's ``received_at`` values are compared (a pushed-down filter on the scan);
+    An exact repeat carries the same ``received_at``, so only target rows between the
+    batch's first and last ``received_at`` are compared (a pushed-down filter on the scan);
     when ``partition_by`` is set, only the batch's partitions are read. Comparison is
     null-safe on every column, so re-running a batch after a stop appends nothing.
     """
@@ -25,8 +25,9 @@ def append_new_rows(
     rows = batch.dropDuplicates()
     if path_exists(spark, target):
         existing = spark.read.schema(rows.schema).parquet(target)
-        keys = [r[0] for r in rows.select(narrow_by).distinct().collect()]
-        existing = existing.where(F.col(narrow_by).isin(keys))
+        first, last = rows.agg(F.min(narrow_by), F.max(narrow_by)).first()
+        in_range = F.col(narrow_by).between(F.lit(first), F.lit(last))
+        existing = existing.where(in_range | F.col(narrow_by).isNull())
         if partition_by:
             parts = [r[0] for r in rows.select(partition_by).distinct().collect()]
             known = [p for p in parts if p is not None]

@@ -31,14 +31,3 @@ def test_statement_filter_reaches_the_scan(spark, sf_small):
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(Q.top_products_by_partner(spark, sf_small))
     assert plan.count("WindowGroupLimit") == 2
-
-
-def test_broadcast_only_within_its_bound(spark):
-    from partnerbook.operators.curation import bounded_broadcast
-
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    fact = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = fact.join(bounded_broadcast(dim, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
-    plain = fact.join(bounded_broadcast(dim, max_rows=9), "k")._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" in hinted and "broadcast" in hinted
-    assert "ResolvedHint" not in plain

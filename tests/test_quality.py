@@ -37,7 +37,7 @@ def test_empty_table_passes(spark):
 
 def test_unknown_rules_are_ignored(spark):
     df = spark.createDataFrame([(1,)], "k bigint")
-    assert qa.run_rules({"t": df}, [("t", "k", "positive")]) is None
+    assert qa.run_rules({"t": df}, [("t", "k", "positive")]).count() == 0
 
 
 def test_floating_nan_is_null_like(spark):
