@@ -49,6 +49,7 @@ HEADERS = {
 }
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
+COMPRESSION = 4
 #: Equal payloads shorter than this are stored again instead of being referred to.
 REVISIT_BYTES = 1000
 PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
@@ -105,7 +106,7 @@ class WarcReader(DataSourceReader):
                 room = PARTITION_BYTES
             groups[-1].paths.append(file.path)
             room -= file.size
-        return groups
+        return groups or [Files([])]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         files, _ = pafs.FileSystem.from_uri(self.path)
@@ -189,7 +190,7 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes a file for each task; files get their final names when all tasks are done.
+    """Writes a file for each task, each record compressed on its own; files get their final names when all tasks are done.
 
     Takes rows with the columns of ``RECORD`` but for ``date``. A file of a lost or
     repeated task keeps its temporary name, which readers pass over.
@@ -202,12 +203,12 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         files, root = pafs.FileSystem.from_uri(self.path)
         files.create_dir(root)
-        path = f"{root}/_{uuid.uuid4().hex}.warc"
+        path = f"{root}/_{uuid.uuid4().hex}.warc.gz"
         empty = True
-        with files.open_output_stream(path) as out:
+        with files.open_output_stream(path, compression=None) as out:
             for batch in iterator:
                 for row in batch.to_pylist():
-                    out.write(self.record(row))
+                    out.write(gzip.compress(self.record(row), COMPRESSION, mtime=0))
                     empty = False
         return Written(None if empty else path)
 
