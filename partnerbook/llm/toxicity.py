@@ -11,6 +11,7 @@ proportion, gives its score.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ WORD = re.compile(r"\w+")
 CLEAR_RATIO = 4.0
 EPOCHS = 30
 RATE = 0.5
+#: Tokens that training works on at a time, which bounds its memory.
+PORTION_TOKENS = 400_000
 
 
 def word_buckets(word: str) -> list[int]:
@@ -45,6 +48,16 @@ def tokens(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def _portions(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Consecutive documents of about ``PORTION_TOKENS`` tokens together, and their tokens."""
+    ends = np.cumsum(lengths)
+    first = start = 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, start + PORTION_TOKENS, "right")))
+        yield slice(first, last), slice(start, int(ends[last - 1]))
+        first, start = last, int(ends[last - 1])
+
+
 class Batch:
     """Token sequences laid end to end, longest first, so that steps run over all at once."""
 
@@ -105,21 +118,23 @@ class ToxicityModel:
 
     def fit(self, texts: list[str], labels: np.ndarray) -> ToxicityModel:
         """Derive token labels, train the chain on them, then the document score."""
-        docs = [tokens(text) for text in texts]
-        if not any(docs):
-            return self
-        lengths = np.array([len(doc) for doc in docs])
         ids: dict[str, int] = {}
-        words = np.array([ids.setdefault(word, len(ids)) for doc in docs for word in doc])
-        parts = [word_buckets(word) for word in ids]
-        sizes = np.array([len(p) for p in parts])
-        feature = np.concatenate([np.array(p) for p in parts])
-        owner = np.repeat(np.arange(len(parts)), sizes)
-        toxic_token = np.repeat(labels.astype(float), lengths)
-        truth = toxic_token * self._telling(words, toxic_token, feature, owner)[words]
+        docs = [np.array([ids.setdefault(w, len(ids)) for w in tokens(text)], np.int32) for text in texts]
+        if not ids:
+            return self
+        words, lengths = np.concatenate(docs), np.array([len(doc) for doc in docs])
+        buckets, sizes = array("i"), array("i")
+        for word in ids:
+            parts = word_buckets(word)
+            buckets.extend(parts)
+            sizes.append(len(parts))
+        feature, owner = np.array(buckets), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        telling = self._telling(words, np.repeat(labels.astype(np.float32), lengths), feature, owner)
+        truth = telling[words] & np.repeat(labels == 1, lengths)
         self._train_chain(words, truth, feature, owner, lengths)
-        evidence = np.bincount(owner, self.weights[feature], len(parts))[words] + self.offset
-        self.document = logistic_fit(self._summary(evidence, lengths), labels)
+        effect = np.bincount(owner, self.weights[feature]) + self.offset
+        summaries = [self._summary(effect[words[at]], lengths[of]) for of, at in _portions(lengths)]
+        self.document = logistic_fit(np.concatenate(summaries), labels)
         return self
 
     @staticmethod
@@ -136,32 +151,36 @@ class ToxicityModel:
 
     def _train_chain(self, words, truth, feature, owner, lengths) -> None:
         """Gradient ascent on the likelihood of the token labels, with a step size per weight."""
-        batch = Batch(lengths)
         n_words = owner.max() + 1
-        starts = np.cumsum(lengths)[:-1]
-        follows = np.ones(len(words), bool)
-        follows[0] = False
-        follows[starts[starts < len(words)]] = False
-        second = np.flatnonzero(follows)
-        seen = np.zeros((2, 2))
-        np.add.at(seen, (truth[second - 1].astype(int), truth[second].astype(int)), 1)
         moved, squares = np.zeros((2, 2)), np.full(BUCKETS, 1e-6)
         for _ in range(EPOCHS):
-            evidence = np.bincount(owner, self.weights[feature], n_words)[words] + self.offset
-            ahead, behind = self.chain.messages(evidence, batch)
-            error = truth - sigmoid(ahead + behind)
-            slope = np.bincount(feature, np.bincount(words, error, n_words)[owner], BUCKETS)
-            slope -= 0.01 * self.weights
+            effect = np.bincount(owner, self.weights[feature], n_words) + self.offset
+            errors, gap, n_pairs = np.zeros(n_words), np.zeros((2, 2)), 0
+            for of, at in _portions(lengths):
+                error, more, pairs = self._errors(effect[words[at]], truth[at], lengths[of])
+                errors += np.bincount(words[at], error, n_words)
+                gap, n_pairs = gap + more, n_pairs + pairs
+            slope = np.bincount(feature, errors[owner], BUCKETS) - 0.01 * self.weights
             squares += slope**2
             self.weights += RATE * slope / np.sqrt(squares)
-            z, v = ahead[second - 1], (behind + evidence)[second]
-            pairs = np.stack([np.zeros_like(z), v, z, z + v]) + self.chain.moves.reshape(4, 1)
-            pairs = np.exp(pairs - pairs.max(axis=0))
-            expected = (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
-            gap = (seen - expected) / max(1, len(second)) - 1e-4 * self.chain.moves
+            gap = gap / max(1, n_pairs) - 1e-4 * self.chain.moves
             moved += gap**2
             self.chain.moves += 0.2 * gap / np.sqrt(moved + 1e-12)
 
+    def _errors(self, evidence, truth, lengths) -> tuple[np.ndarray, np.ndarray, int]:
+        """What the token labels have beyond what the chain expects: per token, and per pair of states."""
+        ahead, behind = self.chain.messages(evidence, Batch(lengths))
+        follows = np.ones(len(truth), bool)
+        starts = np.cumsum(lengths) - lengths
+        follows[starts[lengths > 0]] = False
+        second = np.flatnonzero(follows)
+        seen = np.bincount(2 * truth[second - 1] + truth[second], minlength=4)
+        z, v = ahead[second - 1], (behind + evidence)[second]
+        pairs = np.stack([np.zeros_like(z), v, z, z + v]) + self.chain.moves.reshape(4, 1)
+        pairs = np.exp(pairs - pairs.max(axis=0))
+        expected = (pairs / pairs.sum(axis=0)).sum(axis=1)
+        return truth - sigmoid(ahead + behind), (seen - expected).reshape(2, 2), len(second)
+
     def _summary(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per document: its toxic tokens expected, in number and per thousand, and the surest one."""
         chance = self.chances(evidence, lengths)
