@@ -15,11 +15,9 @@ from partnerbook.operators import as_written as aw
 from partnerbook.operators.attribution import (
     ATTRIBUTED_COLUMNS,
     attribute_within_orders,
-    attributed_items,
-    matched_pairs,
     pairs_within_orders,
 )
-from partnerbook.operators.current import latest_delivery
+from partnerbook.operators.current import LatestDelivery, latest_delivery
 from partnerbook.operators.curation import (
     commission_rows,
     normalized_orders,
@@ -32,13 +30,12 @@ from partnerbook.sources import Landing
 class CommissionChain:
     """Current orders -> attribution -> curated orders -> commission -> report."""
 
-    def __init__(self, landing: Landing, current: tuple[DataFrame, DataFrame] | None = None):
-        """``current`` optionally supplies current headers and items kept elsewhere
-        (for example by a streaming order store) instead of deriving them from landing."""
+    def __init__(self, landing: Landing, delivery: LatestDelivery | None = None):
+        """``delivery`` optionally supplies the orders' latest deliveries from elsewhere
+        (for example an order store) instead of deriving them from landing."""
         self.landing = landing
-        self.external_current = current is not None
-        if current is not None:
-            self.__dict__["current_headers"], self.__dict__["current_items"] = current
+        if delivery is not None:
+            self.__dict__["delivery"] = delivery
 
     @cached_property
     def delivery(self):
@@ -55,16 +52,12 @@ class CommissionChain:
     @cached_property
     def matched_pairs(self) -> DataFrame:
         """Value-matched header-item pairs of multi-header orders."""
-        if not self.external_current:
-            pairs = pairs_within_orders(self.delivery.rows)
-            return pairs.where(F.col("header_count") > 1).select(*ATTRIBUTED_COLUMNS)
-        return matched_pairs(self.current_headers, self.current_items)
+        pairs = pairs_within_orders(self.delivery.rows)
+        return pairs.where(F.col("header_count") > 1).select(*ATTRIBUTED_COLUMNS)
 
     @cached_property
     def attributed(self) -> DataFrame:
-        if not self.external_current:
-            return attribute_within_orders(self.delivery.rows)
-        return attributed_items(self.current_headers, self.current_items)
+        return attribute_within_orders(self.delivery.rows)
 
     @cached_property
     def normalized(self) -> DataFrame:

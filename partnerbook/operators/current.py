@@ -102,13 +102,8 @@ def _typed_null(df: DataFrame, column: str) -> Column:
     return F.lit(None).cast(df.schema[column].dataType).alias(column)
 
 
-def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestDelivery:
-    """Find each order's latest delivery and judge whether the order can be used.
-
-    Header and item rows are unioned and handled in one pass keyed by ``order_id``:
-    a single shuffle serves the latest-delivery window, the removal of exact repeats
-    and the per-order validity flags of both tables.
-    """
+def tagged_rows(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Header rows (``kind = 'h'``) and item rows (``kind = 'i'``) as one table or stream."""
     item_only = ("product_id", "quantity", "unit_price")
     header_only = ("order_date", "partner_id", "customer_id", "branch_id", "amount_paid")
     headers = order_headers.select(
@@ -124,12 +119,25 @@ def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestD
         "source_file",
         "received_at",
     )
+    return headers.unionByName(items)
+
+
+def latest_delivery(order_headers: DataFrame, order_items: DataFrame) -> LatestDelivery:
+    """Find each order's latest delivery and judge whether the order can be used."""
+    return latest_of_tagged(tagged_rows(order_headers, order_items))
+
+
+def latest_of_tagged(delivered: DataFrame) -> LatestDelivery:
+    """The latest deliveries among header and item rows that ``tagged_rows`` put together.
+
+    Both kinds are handled in one pass keyed by ``order_id``: a single shuffle serves the
+    latest-delivery window, the removal of exact repeats and the per-order validity flags.
+    """
     order = Window.partitionBy("order_id")
     is_header = F.col("kind") == "h"
     reason = F.when(is_header, _first_reason(HEADER_REASONS)).otherwise(_first_reason(ITEM_REASONS))
     rows = (
-        headers.unionByName(items)
-        .withColumns(
+        delivered.withColumns(
             {
                 "latest_at": F.max(F.when(is_header, F.col("received_at"))).over(order),
                 "latest_item_at": F.max("received_at").over(order),

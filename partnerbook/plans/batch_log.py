@@ -1,0 +1,110 @@
+"""Rows kept batch by batch, each batch visible only once it is whole.
+
+A batch is written to a new folder; an empty file then records that the folder counts.
+That one small step makes the batch visible, so a stop leaves either all of it or
+nothing, and files that readers use are never rewritten. Earlier states stay readable.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from partnerbook.session import create_marker, file_names
+
+BATCH = "batch"
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """A recorded batch; ``whole`` if its rows replace those of all batches up to it."""
+
+    batch: str
+    whole: bool
+    folder: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.batch}.{'whole' if self.whole else 'part'}.{self.folder}"
+
+    @classmethod
+    def parse(cls, name: str) -> Commit:
+        batch, kind, folder = name.split(".")
+        return cls(batch, kind == "whole", folder)
+
+
+class BatchLog:
+    """A table that grows by named batches; names sort in the order of the batches.
+
+    One job at a time may add to a log; any number may read it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def commits(self) -> list[Commit]:
+        """The recorded batches in order."""
+        return sorted(map(Commit.parse, file_names(self.spark, f"{self.root}/commits")))
+
+    def last(self) -> str | None:
+        """The name of the latest batch."""
+        return max((c.batch for c in self.commits()), default=None)
+
+    def _path(self, commit: Commit) -> str:
+        return f"{self.root}/rows/{commit.folder}/{BATCH}={commit.batch}"
+
+    def record(self, commit: Commit) -> None:
+        """Make a written batch count."""
+        create_marker(self.spark, f"{self.root}/commits/{commit.name}")
+
+    def add(self, rows: DataFrame, batch: str, whole: bool = False) -> None:
+        """Write and record one batch; a batch that is recorded already stays as it is."""
+        if any((c.batch, c.whole) == (batch, whole) for c in self.commits()):
+            return
+        commit = Commit(batch, whole, uuid.uuid4().hex)
+        rows.select(*self.schema.names).write.parquet(self._path(commit))
+        self.record(commit)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write many batches, named by the column ``batch``, in one job; returns their folder.
+
+        None of them counts until it is recorded.
+        """
+        folder = uuid.uuid4().hex
+        clustered = rows.select(*self.schema.names, BATCH).hint("rebalance", BATCH)
+        clustered.write.partitionBy(BATCH).parquet(f"{self.root}/rows/{folder}")
+        return folder
+
+    def read(self, until: str | None = None, before: str | None = None) -> DataFrame:
+        """All rows, or those of the batches until one (with it) or before one (without it)."""
+        seen = [
+            c
+            for c in self.commits()
+            if (until is None or c.batch <= until) and (before is None or c.batch < before)
+        ]
+        base = max((c for c in seen if c.whole), default=None)
+        parts = [c for c in seen if not c.whole and (base is None or c.batch > base.batch)]
+        return self._rows(parts if base is None else [base, *parts])
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch added."""
+        return self._rows([c for c in self.commits() if c.batch == batch and not c.whole])
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, commits))
+
+
+def summed_changes(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """What to add to earlier sums so that rows counted as ``before`` count as ``after``."""
+    measures = [c for c in after.columns if c not in keys]
+    undone = before.select(*keys, *[(-F.col(c)).alias(c) for c in measures])
+    changes = after.unionByName(undone).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+    return changes.where(" OR ".join(f"{c} <> 0" for c in measures))

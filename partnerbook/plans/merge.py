@@ -1,206 +1,65 @@
 """Upserting deliveries into current order tables, batch by batch.
 
-The store keeps, for every order, the rows of its latest delivery (valid or not) and
-any item rows newer than it (their headers may still arrive), so a late, older
-delivery can never overwrite a newer one. From that state the current header and
-item tables are derived with the same rules as the batch job.
-
-All four tables are partitioned by a bucket of the order id. A batch reads and
-rewrites only the buckets of the orders it touches; the other buckets' files stay as
-they are. New state is checkpointed to the shared folder before it replaces the
-partitions it was read from, which also cuts the lineage of each batch.
+The store keeps delivered rows in a batch log. A batch writes its own rows and nothing
+else; the current header and item tables are merged from the log when they are read,
+with the rules of the batch job, so both change in the same instant and a late, older
+delivery never replaces a newer one. ``compact`` drops superseded deliveries, so that
+reads stay proportional to the current orders.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from partnerbook.operators.current import (
-    CURRENT_HEADER_COLUMNS,
-    CURRENT_ITEM_COLUMNS,
-    HEADER_COLUMNS,
-    ITEM_COLUMNS,
-    latest_delivery,
-)
-from partnerbook.session import path_exists, remove_own_folder
-
-BUCKET = "bucket"
-STATE_HEADERS, STATE_ITEMS = "state_headers", "state_items"
-CURRENT_HEADERS, CURRENT_ITEMS = "current_headers", "current_items"
-
+from pyspark.sql.types import StructType
 
-def order_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
-@dataclass
-class MergeResult:
-    """The orders a batch touched and, if asked for, their current header rows before it.
-
-    Both are staged on shared storage; ``release`` removes them once the jobs that
-    derive results from the batch are done with them.
-    """
-
-    spark: SparkSession
-    touched_orders: DataFrame
-    before: DataFrame | None = None
-    staged: tuple[str, ...] = ()
-
-    def release(self) -> None:
-        for folder in self.staged:
-            remove_own_folder(self.spark, folder)
-        self.staged = ()
+from partnerbook.operators.current import LatestDelivery, latest_of_tagged, tagged_rows
+from partnerbook.plans.batch_log import BATCH, BatchLog, Commit
 
 
 class OrderStore:
-    """Latest deliveries and current tables of all orders under one folder."""
+    """Current headers and items of all orders, from the deliveries under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, header_schema: StructType, item_schema: StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, header_schema: StructType, item_schema: StructType):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        bucket = StructField(BUCKET, IntegerType())
-        self.schemas = {
-            STATE_HEADERS: StructType([header_schema[c] for c in HEADER_COLUMNS] + [bucket]),
-            STATE_ITEMS: StructType([item_schema[c] for c in ITEM_COLUMNS] + [bucket]),
-        }
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _schema(self, table: str) -> StructType:
-        if table in self.schemas:
-            return self.schemas[table]
-        return self.spark.read.parquet(self.path(table)).schema
-
-    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame | None:
-        """A store table, optionally only some buckets (pruned at the scan)."""
-        if not path_exists(self.spark, self.path(table)):
-            return None
-        df = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
-        return df.where(F.col(BUCKET).isin(buckets)) if buckets is not None else df
+        empty = tagged_rows(spark.createDataFrame([], header_schema), spark.createDataFrame([], item_schema))
+        self.log = BatchLog(spark, root, empty.schema)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Upsert one batch of tagged landing rows; a batch applied before changes nothing."""
+        self.log.add(rows, batch)
 
     def current_headers(self) -> DataFrame:
-        return self._read_or_empty(CURRENT_HEADERS, CURRENT_HEADER_COLUMNS)
+        return latest_of_tagged(self.log.read()).current_headers()
 
     def current_items(self) -> DataFrame:
-        return self._read_or_empty(CURRENT_ITEMS, CURRENT_ITEM_COLUMNS)
-
-    def _read_or_empty(self, table: str, columns) -> DataFrame:
-        df = self.read(table)
-        if df is None:
-            raise FileNotFoundError(f"{self.path(table)} has not been written yet")
-        return df.select(*columns)
-
-    def _stage(self, df: DataFrame, folder: str) -> DataFrame:
-        """Write ``df`` once to a staging folder of this batch and read it back."""
-        df.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
-
-    def _write(self, df: DataFrame, table: str, touched: list[int], may_empty: bool) -> None:
-        """Replace the touched buckets of ``table`` with ``df``; buckets left empty are cleared."""
-        present = set(touched)
-        if may_empty:
-            present = {r[0] for r in df.select(BUCKET).distinct().collect()}
-        (
-            df.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path(table))
-        )
-        data_columns = [c for c in df.columns if c != BUCKET]
-        for b in sorted(set(touched) - present):
-            df.select(*data_columns).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{BUCKET}={b}")
+        return latest_of_tagged(self.log.read()).current_items()
 
-    def apply(self, headers: DataFrame, items: DataFrame, keep_before: bool = False) -> MergeResult | None:
-        """Upsert one batch of landing rows.
+    def around(self, batch: str) -> tuple[LatestDelivery, LatestDelivery]:
+        """The orders that a batch touched, as they were before it and after it.
 
-        Returns the touched orders and, when ``keep_before`` is set, their current
-        header rows before the batch, for jobs that maintain results derived from them.
+        Both come from recorded batches, so a replay finds the same rows.
         """
-        bucket = order_bucket(self.buckets)
-        batch_h = headers.select(*HEADER_COLUMNS).withColumn(BUCKET, bucket)
-        batch_i = items.select(*ITEM_COLUMNS).withColumn(BUCKET, bucket)
-        touched = sorted(
-            r[0] for r in batch_h.select(BUCKET).union(batch_i.select(BUCKET)).distinct().collect()
+        orders = self.log.read_batch(batch).select("order_id").distinct()
+        before, after = self.log.read(before=batch), self.log.read(until=batch)
+        return (
+            latest_of_tagged(before.join(orders, "order_id", "left_semi")),
+            latest_of_tagged(after.join(orders, "order_id", "left_semi")),
         )
-        if not touched:
-            return None
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        done = False
-        try:
-            all_h, all_i = batch_h, batch_i
-            old_h, old_i = self.read(STATE_HEADERS, touched), self.read(STATE_ITEMS, touched)
-            if old_h is not None:
-                all_h = old_h.unionByName(batch_h)
-            if old_i is not None:
-                all_i = old_i.unionByName(batch_i)
-            latest = all_h.groupBy("order_id").agg(F.max("received_at").alias("latest_at"))
-            state_h = self._stage(
-                all_h.join(latest, "order_id")
-                .where(F.col("received_at") == F.col("latest_at"))
-                .drop("latest_at")
-                .dropDuplicates(),
-                f"{staging}/state_headers",
-            )
-            state_i = self._stage(
-                all_i.join(latest, "order_id", "left")
-                .where(F.col("latest_at").isNull() | (F.col("received_at") >= F.col("latest_at")))
-                .drop("latest_at")
-                .dropDuplicates(),
-                f"{staging}/state_items",
-            )
-            delivery = latest_delivery(state_h, state_i)
-            cur_h = self._stage(delivery.current_headers().withColumn(BUCKET, bucket), f"{staging}/current_headers")
-            cur_i = self._stage(delivery.current_items().withColumn(BUCKET, bucket), f"{staging}/current_items")
-            touched_orders = self._stage(
-                batch_h.select("order_id").union(batch_i.select("order_id")).distinct(), f"{staging}-orders"
-            )
-            before, before_path = None, None
-            if keep_before:
-                old = self.read(CURRENT_HEADERS, touched)
-                before_path = f"{staging}-before"
-                before = self._stage(
-                    (old if old is not None else cur_h.limit(0))
-                    .join(touched_orders, "order_id", "left_semi")
-                    .select(*CURRENT_HEADER_COLUMNS),
-                    before_path,
-                )
-            self._write(state_h, STATE_HEADERS, touched, may_empty=False)
-            self._write(state_i, STATE_ITEMS, touched, may_empty=True)
-            self._write(cur_h, CURRENT_HEADERS, touched, may_empty=True)
-            self._write(cur_i, CURRENT_ITEMS, touched, may_empty=True)
-            done = True
-        finally:
-            remove_own_folder(self.spark, staging)
-            if not done:
-                for extra in (f"{staging}-orders", f"{staging}-before"):
-                    if path_exists(self.spark, extra):
-                        remove_own_folder(self.spark, extra)
-        staged = (f"{staging}-orders",) + ((before_path,) if before_path else ())
-        return MergeResult(self.spark, touched_orders, before, staged)
-
-
-class Progress:
-    """The last committed batch of a resumable job, kept as a small Parquet table."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
 
-    def last(self):
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
+    def compact(self) -> None:
+        """Replace all batches so far by the rows that can still matter, exact repeats once.
 
-    def commit(self, batch) -> None:
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.path)
+        These are each order's latest header rows and the item rows at least as new (the
+        headers of newer ones may still arrive). Call it between batches.
+        """
+        last = self.log.last()
+        if last is None:
+            return
+        headers_at = F.max(F.when(F.col("kind") == "h", F.col("received_at"))).over(Window.partitionBy("order_id"))
+        rows = self.log.read().withColumn("headers_at", headers_at)
+        current = rows.where("headers_at IS NULL OR received_at >= headers_at").drop("headers_at")
+        self.log.add(current.dropDuplicates(), last, whole=True)
 
 
 def merge_daily_batches(
@@ -208,38 +67,23 @@ def merge_daily_batches(
     order_headers: DataFrame,
     order_items: DataFrame,
     root: str,
-    days_per_commit: int = 1,
-    buckets: int = 64,
     stop_after: int | None = None,
 ) -> OrderStore:
     """Apply the landing rows day by day (by received day) to an order store under ``root``.
 
-    Each commit applies ``days_per_commit`` consecutive received days to both current
-    tables and then records its last day, so a rerun resumes after the last committed
-    day and re-applying a committed day changes nothing. ``stop_after`` ends the run
-    after that many commits, as a stop would.
+    All days not applied yet are written in one job and then committed one by one in day
+    order, so a backlog costs one pass over its rows. A rerun goes on after the last
+    committed day. ``stop_after`` ends the run after that many commits, as a stop would.
     """
-    store = OrderStore(spark, f"{root}/store", order_headers.schema, order_items.schema, buckets)
-    progress = Progress(spark, f"{root}/progress")
-    done = progress.last()
-    day = F.to_date("received_at")
-    days = sorted(
-        r[0].isoformat()
-        for r in order_headers.select(day.alias("d")).union(order_items.select(day.alias("d"))).distinct().collect()
-    )
-    pending = [d for d in days if done is None or d > done]
-    commits = 0
-    for i in range(0, len(pending), days_per_commit):
-        group = pending[i : i + days_per_commit]
-        lo, hi = F.lit(group[0]).cast("date"), F.lit(group[-1]).cast("date")
-        result = store.apply(
-            order_headers.where(day.between(lo, hi)),
-            order_items.where(day.between(lo, hi)),
-        )
-        if result is not None:
-            result.release()
-        progress.commit(group[-1])
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
-            break
+    store = OrderStore(spark, root, order_headers.schema, order_items.schema)
+    day = F.date_format("received_at", "yyyy-MM-dd")
+    rows = tagged_rows(order_headers, order_items).withColumn(BATCH, day).where(F.col(BATCH).isNotNull())
+    done = store.log.last()
+    if done is not None:
+        rows = rows.where(F.to_date("received_at") > F.lit(done).cast("date"))
+    days = sorted(r[0] for r in rows.select(BATCH).distinct().collect())
+    if days:
+        folder = store.log.stage(rows)
+        for pending in days[:stop_after]:
+            store.log.record(Commit(pending, False, folder))
     return store

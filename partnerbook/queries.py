@@ -493,17 +493,10 @@ def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def incremental_order_merge(spark: SparkSession, source_dir: str, days_per_commit: int = 61) -> DataFrame:
-    """Deliveries merged by received day into current tables, committed in day order.
-
-    ``days_per_commit`` consecutive received days are applied and recorded together;
-    one day per commit is the finest grain and gives the same final tables.
-    """
+def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries merged by received day into current tables, each day committed in order."""
     lt = Landing(spark, source_dir)
-    store = mg.merge_daily_batches(
-        spark, lt.order_headers, lt.order_items, run_folder(spark, "order-merge"), days_per_commit=days_per_commit,
-        buckets=8,
-    )
+    store = mg.merge_daily_batches(spark, lt.order_headers, lt.order_items, run_folder(spark, "order-merge"))
     return store.current_headers()
 
 

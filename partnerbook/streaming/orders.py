@@ -2,8 +2,12 @@
 
 Header and item deliveries arrive as two streams; they are combined into one stream
 of tagged rows so that each micro-batch is applied to the order store as a whole.
-After the store is updated, optional follow-ups refresh results derived from the
-current orders, touching only the keys (days, months, partners) the batch changed.
+Follow-ups then add what the batch changed in results derived from the orders: they
+compare the batch's own orders before and after it, and add up the differences.
+
+Every table is a batch log keyed by the micro-batch, so a replay after a stop finishes
+what is missing and repeats nothing. The store, the results and the stream's checkpoint
+belong together: a new checkpoint needs new folders for all of them.
 """
 
 from __future__ import annotations
@@ -13,39 +17,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from partnerbook.chain import CommissionChain
-from partnerbook.functions import month_label
-from partnerbook.operators.curation import REPORT_COLUMNS
-from partnerbook.operators.current import HEADER_COLUMNS, ITEM_COLUMNS
-from partnerbook.plans.merge import MergeResult, OrderStore
+from partnerbook.operators.curation import partner_monthly_commission
+from partnerbook.operators.current import LatestDelivery, tagged_rows
+from partnerbook.plans.batch_log import BatchLog, summed_changes
+from partnerbook.plans.merge import OrderStore
 from partnerbook.sources import Landing
-from partnerbook.session import path_exists
-
-KIND = "kind"
-
-
-def tagged_union(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """One stream of header and item rows, each tagged with its kind."""
-    h = headers.select(
-        F.lit("h").alias(KIND),
-        *[F.col(c) for c in HEADER_COLUMNS],
-        *[F.lit(None).cast(items.schema[c].dataType).alias(c) for c in ("product_id", "quantity", "unit_price")],
-    )
-    i = items.select(
-        F.lit("i").alias(KIND),
-        *[
-            (F.col(c) if c in items.columns else F.lit(None).cast(headers.schema[c].dataType)).alias(c)
-            for c in HEADER_COLUMNS
-        ],
-        "product_id",
-        "quantity",
-        "unit_price",
-    )
-    return h.unionByName(i)
 
-
-FollowUp = Callable[[OrderStore, MergeResult], None]
+FollowUp = Callable[[OrderStore, str], None]
 
 
 def start_current_orders(
@@ -58,112 +39,105 @@ def start_current_orders(
 ) -> StreamingQuery:
     """Keep the store's current tables up to date as deliveries stream in."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            result = store.apply(
-                rows.where(F.col(KIND) == "h").select(*HEADER_COLUMNS),
-                rows.where(F.col(KIND) == "i").select(*ITEM_COLUMNS),
-                keep_before=bool(follow_ups),
-            )
-        finally:
-            rows.unpersist()
-        if result is not None:
-            try:
-                for follow_up in follow_ups:
-                    follow_up(store, result)
-            finally:
-                result.release()
-
-    writer = tagged_union(headers, items).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        batch = f"{batch_id:012d}"
+        store.apply(rows, batch)
+        for follow_up in follow_ups:
+            follow_up(store, batch)
+
+    writer = tagged_rows(headers, items).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _changed_rows(store: OrderStore, result: MergeResult) -> DataFrame:
-    """Current header rows of the touched orders before and after the batch."""
-    after = store.current_headers().join(result.touched_orders, "order_id", "left_semi")
-    before = result.before if result.before is not None else after.limit(0)
-    return before.unionByName(after)
+def _log(spark: SparkSession, folder: str, schema: str) -> BatchLog:
+    return BatchLog(spark, folder, StructType.fromDDL(schema))
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str, values: list, schema) -> None:
-    """Rewrite the partitions ``values`` of the Parquet folder ``path`` with ``df``."""
-    spark = df.sparkSession
-    present = {r[0] for r in df.select(column).distinct().collect()}
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    data_columns = [c for c in df.columns if c != column]
-    for v in values:
-        if v not in present:
-            spark.createDataFrame([], schema).select(*data_columns).write.mode("overwrite").parquet(f"{path}/{column}={v}")
+def daily_sales_log(spark: SparkSession, folder: str) -> BatchLog:
+    """Changes of each partner's daily sales."""
+    schema = "partner_id bigint, order_day date, orders bigint, header_rows bigint, amount decimal(38,2)"
+    return _log(spark, folder, schema)
 
 
-DAILY_SALES_SCHEMA = "partner_id bigint, order_day date, orders bigint, header_rows bigint, amount decimal(38,2), month string"
+def daily_sales(current_headers: DataFrame) -> DataFrame:
+    """Per partner and day: distinct orders, header rows and amount paid."""
+    return current_headers.groupBy("partner_id", "order_day").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("header_rows"),
+        F.sum("amount_paid").cast("decimal(38,2)").alias("amount"),
+    )
 
 
-def daily_sales_follow_up(target: str) -> FollowUp:
-    """Keep per partner and day: distinct orders, header rows and amount paid.
+def daily_sales_follow_up(sales: BatchLog) -> FollowUp:
+    """Keep daily sales; late rows and corrections count on their own day."""
 
-    The result is partitioned by order month; a batch recomputes the months of the
-    days its orders had before or have now, so late rows and corrections land in
-    their own day and a correction's earlier contribution is replaced.
-    """
-
-    def follow_up(store: OrderStore, result: MergeResult) -> None:
-        months = sorted(
-            {r[0] for r in _changed_rows(store, result).select(month_label("order_day")).distinct().collect()}
-        )
-        if not months:
-            return
-        rows = store.current_headers().where(month_label("order_day").isin(months))
-        sales = (
-            rows.groupBy("partner_id", "order_day")
-            .agg(
-                F.count_distinct("order_id").alias("orders"),
-                F.count(F.lit(1)).alias("header_rows"),
-                F.sum("amount_paid").cast("decimal(38,2)").alias("amount"),
-            )
-            .withColumn("month", month_label("order_day"))
-        )
-        _replace_partitions(sales, target, "month", months, DAILY_SALES_SCHEMA)
+    def follow_up(store: OrderStore, batch: str) -> None:
+        before, after = (daily_sales(d.current_headers()) for d in store.around(batch))
+        sales.add(summed_changes(before, after, ("partner_id", "order_day")), batch)
 
     return follow_up
 
 
-REPORT_SCHEMA = "partner_id bigint, gross decimal(18,2), bonus bigint, payable decimal(18,2), month string"
+def read_daily_sales(sales: BatchLog) -> DataFrame:
+    """Daily sales after all batches so far."""
+    totals = sales.read().groupBy("partner_id", "order_day").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("header_rows").alias("header_rows"),
+        F.sum("amount").cast("decimal(38,2)").alias("amount"),
+    )
+    return totals.where("header_rows > 0")
+
 
+def commission_log(spark: SparkSession, folder: str) -> BatchLog:
+    """Changes of each partner's exact monthly commission."""
+    schema = "partner_id bigint, order_day date, commission decimal(38,6), lines bigint, charged bigint"
+    return _log(spark, folder, schema)
 
-def monthly_commission_follow_up(target: str, dimensions: Landing) -> FollowUp:
-    """Keep the monthly partner report; a changed month is recomputed in full.
 
-    The bonus depends on a partner's whole monthly sum, so every month a batch
-    touches is rebuilt from the current orders of that month and replaced.
+def monthly_commission_follow_up(commission: BatchLog, dimensions: Landing) -> FollowUp:
+    """Keep the exact commission per partner and month (kept as the month's first day).
+
+    Commission is taken at the rates in ``dimensions`` when the batch is applied; build the
+    log anew when rates are to change for orders already counted.
     """
 
-    def follow_up(store: OrderStore, result: MergeResult) -> None:
-        months = sorted(
-            {r[0] for r in _changed_rows(store, result).select(month_label("order_day")).distinct().collect()}
-        )
-        if not months:
-            return
-        in_months = month_label("order_day").isin(months)
-        chain = CommissionChain(
-            dimensions, current=(store.current_headers().where(in_months), store.current_items().where(in_months))
+    def charged(delivery: LatestDelivery) -> DataFrame:
+        rows = CommissionChain(dimensions, delivery).commission
+        return rows.groupBy("partner_id", F.trunc("order_day", "month").alias("order_day")).agg(
+            F.coalesce(F.sum("commission"), F.lit(0)).cast("decimal(38,6)").alias("commission"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count("commission").alias("charged"),
         )
-        _replace_partitions(chain.report, target, "month", months, REPORT_SCHEMA)
+
+    def follow_up(store: OrderStore, batch: str) -> None:
+        before, after = map(charged, store.around(batch))
+        commission.add(summed_changes(before, after, ("partner_id", "order_day")), batch)
 
     return follow_up
 
 
-ALERT_SCHEMA = "partner_id bigint, idle_from date, idle_until date, idle_days int"
+def read_report(commission: BatchLog) -> DataFrame:
+    """The monthly report after all batches so far, each bonus from the month's whole sum."""
+    totals = commission.read().groupBy("partner_id", "order_day").agg(
+        F.sum("lines").alias("lines"),
+        F.when(F.sum("charged") > 0, F.sum("commission")).cast("decimal(38,6)").alias("commission"),
+    )
+    return partner_monthly_commission(totals.where("lines > 0"))
 
 
-def idle_alerts(current_headers: DataFrame, gap_days: int) -> DataFrame:
+def alerts_log(spark: SparkSession, folder: str) -> BatchLog:
+    """Alerts as they stand after each batch."""
+    return _log(spark, folder, "partner_id bigint, idle_from date, idle_until date, idle_days int")
+
+
+def idle_alerts(sale_days: DataFrame, gap_days: int) -> DataFrame:
     """Consecutive sale days of a partner that are at least ``gap_days`` apart."""
-    days = current_headers.select("partner_id", "order_day").distinct()
     step = Window.partitionBy("partner_id").orderBy("order_day")
     return (
-        days.withColumn("idle_from", F.lag("order_day").over(step))
+        sale_days.select("partner_id", "order_day")
+        .distinct()
+        .withColumn("idle_from", F.lag("order_day").over(step))
         .where(F.col("idle_from").isNotNull())
         .select(
             "partner_id",
@@ -175,39 +149,16 @@ def idle_alerts(current_headers: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def idle_alerts_follow_up(target: str, gap_days: int = 30) -> FollowUp:
+def idle_alerts_follow_up(sales: BatchLog, alerts: BatchLog, gap_days: int = 30) -> FollowUp:
     """Keep the alerts of partners whose sales resume after a gap of ``gap_days`` or more.
 
-    Alerts of the partners a batch touches are recomputed from their sale days, so an
-    alert that a late row invalidates disappears. The alerts table is small (one row
-    per long gap) and is rewritten through a staging copy.
+    They follow from the daily sales, which are kept in ``sales``: one row per partner and
+    day however many orders there are. An alert that a late row invalidates disappears.
     """
+    keep_sales = daily_sales_follow_up(sales)
 
-    def follow_up(store: OrderStore, result: MergeResult) -> None:
-        spark = store.spark
-        partners = _changed_rows(store, result).select("partner_id").distinct()
-        fresh = idle_alerts(store.current_headers().join(partners, "partner_id", "left_semi"), gap_days)
-        merged = fresh
-        if path_exists(spark, target):
-            old = spark.read.schema(ALERT_SCHEMA).parquet(target)
-            merged = old.join(partners, "partner_id", "left_anti").unionByName(fresh)
-        staged = f"{target}.next"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.schema(ALERT_SCHEMA).parquet(staged).write.mode("overwrite").parquet(target)
+    def follow_up(store: OrderStore, batch: str) -> None:
+        keep_sales(store, batch)
+        alerts.add(idle_alerts(read_daily_sales(sales), gap_days), batch, whole=True)
 
     return follow_up
-
-
-def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(DAILY_SALES_SCHEMA).parquet(target).select(
-        "partner_id", "order_day", "orders", "header_rows", "amount"
-    )
-
-
-def read_report(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(target).select(*REPORT_COLUMNS)
-
-
-def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(target)
-

@@ -1,27 +1,113 @@
-"""Day-by-day merge: stopped and resumed, it ends equal to the batch result."""
+"""Order store: days and micro-batches that stop, resume and repeat end at the batch result."""
+
+import datetime as dt
+from decimal import Decimal as D
+
+import pytest
 
 from partnerbook.chain import CommissionChain
-from partnerbook.plans.merge import Progress, merge_daily_batches
+from partnerbook.operators.current import tagged_rows
+from partnerbook.plans.merge import OrderStore, merge_daily_batches
 from partnerbook.session import run_folder
 from partnerbook.sources import Landing
+from partnerbook.streaming import orders as so
+from tests.fixtures import HEADER_SCHEMA, ITEM_SCHEMA, MemoryLanding, seven_orders
+
+
+def same(got, want) -> bool:
+    want = want.select(*got.columns)
+    return sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-def test_resume_after_stop_equals_batch(spark, sf_small):
+def test_each_day_is_committed_and_a_stopped_run_resumes(spark, sf_small):
     lt = Landing(spark, sf_small)
     root = run_folder(spark, "t-merge")
-    merge_daily_batches(spark, lt.order_headers, lt.order_items, root, days_per_commit=400, buckets=4, stop_after=1)
-    first = Progress(spark, f"{root}/progress").last()
-    store = merge_daily_batches(spark, lt.order_headers, lt.order_items, root, days_per_commit=400, buckets=4)
-    assert Progress(spark, f"{root}/progress").last() > first
+    first = merge_daily_batches(spark, lt.order_headers, lt.order_items, root, stop_after=300).log.commits()
+    store = merge_daily_batches(spark, lt.order_headers, lt.order_items, root)
+    days = [c.batch for c in store.log.commits()]
+    received = lt.order_headers.select("received_at").union(lt.order_items.select("received_at"))
+    assert len(first) == 300 and store.log.commits()[:300] == first
+    assert days == sorted({r[0].date().isoformat() for r in received.collect()})
     chain = CommissionChain(lt)
-    for got, want in ((store.current_headers(), chain.current_headers), (store.current_items(), chain.current_items)):
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert same(store.current_headers(), chain.current_headers)
+    assert same(store.current_items(), chain.current_items)
+    store.compact()
+    assert same(store.current_headers(), chain.current_headers)
+    assert same(store.current_items(), chain.current_items)
 
 
-def test_reapplying_a_batch_changes_nothing(spark, sf_small):
-    lt = Landing(spark, sf_small)
-    root = run_folder(spark, "t-merge-again")
-    store = merge_daily_batches(spark, lt.order_headers, lt.order_items, root, days_per_commit=2000, buckets=4)
-    before = sorted(map(tuple, store.current_headers().collect()))
-    store.apply(lt.order_headers, lt.order_items)
-    assert sorted(map(tuple, store.current_headers().collect())) == before
+def delivery(spark, received, header, item):
+    """One made-up order as delivered on a day: tagged header and item rows."""
+    at = dt.datetime.fromisoformat(received)
+    headers = spark.createDataFrame([(*header, "h.psv", at)], HEADER_SCHEMA)
+    items = spark.createDataFrame([(*item, "i.psv", at)], ITEM_SCHEMA)
+    return headers, items
+
+
+@pytest.fixture
+def batches(spark):
+    """An order, its correction from May to June, a late older delivery, a repeat, another order."""
+
+    def order(received, number, day, amount):
+        return delivery(
+            spark, received, (number, day, 1, 1, 1, D(amount)), (number, 11, 1, D(amount))
+        )
+
+    return [
+        order("2021-05-03", 1, "2021-05-02", "200000.00"),
+        order("2021-06-03", 1, "2021-06-02", "300000.00"),
+        order("2021-05-20", 1, "2021-05-02", "250000.00"),
+        order("2021-06-03", 1, "2021-06-02", "300000.00"),
+        order("2021-08-03", 2, "2021-08-02", "10.00"),
+    ]
+
+
+class Stopped(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("stop", ["after the store", "inside a write"])
+def test_results_of_replayed_batches_equal_the_batch_job(spark, batches, stop, monkeypatch):
+    store = OrderStore(spark, run_folder(spark, "t-store"), batches[0][0].schema, batches[0][1].schema)
+    dimensions = seven_orders(spark)
+    sales, idle_sales = (so.daily_sales_log(spark, run_folder(spark, "t-sales")) for _ in range(2))
+    commission = so.commission_log(spark, run_folder(spark, "t-commission"))
+    alerts = so.alerts_log(spark, run_folder(spark, "t-alerts"))
+    follow_ups = (
+        so.daily_sales_follow_up(sales),
+        so.monthly_commission_follow_up(commission, dimensions),
+        so.idle_alerts_follow_up(idle_sales, alerts),
+    )
+
+    def lost(*_):
+        raise Stopped
+
+    for number, (headers, items) in enumerate(batches):
+        rows, batch = tagged_rows(headers, items), f"{number:012d}"
+        if stop == "after the store":
+            store.apply(rows, batch)
+        else:
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(type(store.log), "record", lost)
+                store.apply(rows, batch)
+            store.apply(rows, batch)
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(type(store.log), "record", lost)
+                follow_ups[0](store, batch)
+        for _ in range(2):
+            store.apply(rows, batch)
+            for follow_up in follow_ups:
+                follow_up(store, batch)
+
+    headers, items = batches[0]
+    for more_headers, more_items in batches[1:]:
+        headers, items = headers.union(more_headers), items.union(more_items)
+    tables = dimensions.tables | {"order_headers": headers, "order_items": items}
+    chain = CommissionChain(MemoryLanding(spark, tables))
+    assert same(store.current_headers(), chain.current_headers)
+    assert same(so.read_report(commission), chain.report)
+    assert sorted(map(tuple, so.read_daily_sales(sales).collect())) == [
+        (1, dt.date(2021, 6, 2), 1, 1, D("300000.00")),
+        (1, dt.date(2021, 8, 2), 1, 1, D("10.00")),
+    ]
+    assert list(map(tuple, alerts.read().collect())) == [(1, dt.date(2021, 6, 2), dt.date(2021, 8, 2), 61)]
