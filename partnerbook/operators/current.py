@@ -179,7 +179,7 @@ def current_orders(order_headers: DataFrame, order_items: DataFrame) -> tuple[Da
     return delivery.current_headers(), delivery.current_items()
 
 
-def quarantine_invalid_rows(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+def invalid_rows(delivery: LatestDelivery) -> DataFrame:
     """Landing rows of the orders left out of the current tables, each with a reason.
 
     Rows come from each order's latest delivery, exact repeats once. A row that is
@@ -187,11 +187,15 @@ def quarantine_invalid_rows(order_headers: DataFrame, order_items: DataFrame) ->
     of an order that has no header rows at all get ``no_header``; for them the latest
     delivery is the greatest ``received_at`` among their own rows.
     """
-    rows = latest_delivery(order_headers, order_items).rows
-    return rows.where(F.col("bad")).select(
+    return delivery.rows.where(F.col("bad")).select(
         F.when(F.col("kind") == "h", F.lit("order_headers")).otherwise(F.lit("order_items")).alias("table_name"),
         "order_id",
         "source_file",
         "received_at",
         F.coalesce("reason", F.lit("order_rejected")).alias("reason"),
     )
+
+
+def quarantine_invalid_rows(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The rows that ``invalid_rows`` finds among delivered headers and items."""
+    return invalid_rows(latest_delivery(order_headers, order_items))

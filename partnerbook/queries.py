@@ -1,9 +1,9 @@
 """Named queries over a folder of landing tables.
 
 Each function takes a ``SparkSession`` and the folder holding the landing tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; nothing runs until the
-caller acts on it. Queries that write tables keep them in a new folder under the
-session's shared checkpoint folder.
+(``<folder>/<table>.parquet``) and returns a DataFrame. Queries that write tables do so
+at once, in a new folder under the session's shared checkpoint folder, and return the
+written rows; the others are lazy. The operators underneath never write.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from partnerbook.operators import metrics as mt
 from partnerbook.operators import quality as qa
 from partnerbook.operators import reports as rp
 from partnerbook.operators import scoring as sc
-from partnerbook.operators.current import quarantine_invalid_rows as _quarantine
+from partnerbook.operators.current import invalid_rows
+from partnerbook.operators.curation import with_order_month
 from partnerbook.operators.quality import ValidationFailed
 from partnerbook.plans import loading as ld
 from partnerbook.plans import merge as mg
@@ -45,23 +46,44 @@ def _chain(spark: SparkSession, source_dir: str) -> CommissionChain:
     return CommissionChain(Landing(spark, source_dir))
 
 
+def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a new folder of the shared folder, with zone names of its own."""
+    tag = uuid.uuid4().hex[:10]
+    return Warehouse(spark, run_folder(spark, purpose), raw_zone=f"raw_{tag}", curated_zone=f"curated_{tag}")
+
+
+def _zones(spark: SparkSession, purpose: str) -> Warehouse:
+    wh = new_warehouse(spark, purpose)
+    wh.create_zones()
+    return wh
+
+
+def _written(wh: Warehouse, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a curated table; returns the table's rows."""
+    wh.replace(df, wh.curated, table, partition_by)
+    return wh.table(wh.curated, table).select(*df.columns)
+
+
 # Current orders -------------------------------------------------------------------
 
 
 def current_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).current_headers
+    """The current header table, written; rows of unusable orders are set aside in a table beside it."""
+    delivery = _chain(spark, source_dir).delivery
+    wh = _zones(spark, "current-headers")
+    wh.replace(invalid_rows(delivery), wh.raw, "quarantine")
+    return _written(wh, delivery.current_headers(), "current_order_headers")
 
 
 def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).current_items
+    """The current item table, written."""
+    return _written(_zones(spark, "current-items"), _chain(spark, source_dir).current_items, "current_order_items")
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of unusable orders with their reason, written as a table for correction at the source."""
-    lt = Landing(spark, source_dir)
-    wh = new_warehouse(spark, "quarantine")
-    wh.create_zones()
-    wh.replace(_quarantine(lt.order_headers, lt.order_items), wh.raw, "quarantine")
+    wh = _zones(spark, "quarantine")
+    wh.replace(invalid_rows(_chain(spark, source_dir).delivery), wh.raw, "quarantine")
     return wh.table(wh.raw, "quarantine")
 
 
@@ -117,15 +139,25 @@ def multi_item_header_matching(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def normalized_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).normalized
+    """Curated orders, written by month; if an order key repeats, computed but not written."""
+    c = _chain(spark, source_dir)
+    wh = _zones(spark, "normalized")
+    try:
+        rf.write_normalized(wh, c)
+    except rf.DuplicateKey:
+        return c.normalized
+    return wh.table(wh.curated, rf.NORMALIZED_TABLE).select(*c.normalized.columns)
 
 
 def order_commission(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).commission
+    """Commission on every curated order row, written by order month."""
+    commission = with_order_month(_chain(spark, source_dir).commission)
+    return _written(_zones(spark, "commission"), commission, rf.COMMISSION_TABLE, "order_month").drop("order_month")
 
 
 def partner_monthly_commission(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).report
+    """What each partner owes for each month, written by month."""
+    return _written(_zones(spark, "report"), _chain(spark, source_dir).report, rf.REPORT_TABLE, "month")
 
 
 # The original jobs' profile ------------------------------------------------------------
@@ -141,15 +173,23 @@ def attributed_items_as_written(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def normalized_orders_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).normalized_as_written
+    """Curated orders of the original profile; written by day only if their ids are unique together."""
+    normalized = _chain(spark, source_dir).normalized_as_written
+    if rf.first_duplicate(normalized, "order_id", "product_id", "partner_id") is not None:
+        return normalized
+    return _written(_zones(spark, "as-written"), normalized, rf.AS_WRITTEN_TABLES[0], "order_day")
 
 
 def order_commission_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chain(spark, source_dir).commission_as_written
+    """Flat-rate commission of the original profile, written by day."""
+    commission = _chain(spark, source_dir).commission_as_written
+    return _written(_zones(spark, "as-written"), commission, rf.AS_WRITTEN_TABLES[1], "order_day")
 
 
 def partner_commission_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aw.partner_commission_as_written(_chain(spark, source_dir).commission_as_written)
+    """The report of the original profile, written by its month label."""
+    report = aw.partner_commission_as_written(_chain(spark, source_dir).commission_as_written)
+    return _written(_zones(spark, "as-written"), report, rf.AS_WRITTEN_TABLES[2], "month_label")
 
 
 def commission_profile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,8 +213,10 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared load rule and its result, written as the validation report."""
     rules = [(spec.name, column, rule) for spec in LANDING_SPECS for column, rule in spec.rules]
-    return qa.run_rules(Landing(spark, source_dir).all_tables(), rules).drop("position")
+    results = qa.run_rules(Landing(spark, source_dir).all_tables(), rules).drop("position")
+    return _written(_zones(spark, "validation"), results, "validation_report")
 
 
 # Example row rules a user adds next to the declared ones.
@@ -346,12 +388,6 @@ def partner_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 # Warehouse jobs ----------------------------------------------------------------------------------
 
 
-def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    """A warehouse in a new folder of the shared folder, with zone names of its own."""
-    tag = uuid.uuid4().hex[:10]
-    return Warehouse(spark, run_folder(spark, purpose), raw_zone=f"raw_{tag}", curated_zone=f"curated_{tag}")
-
-
 def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the zones and load every landing table with the gate on; one row per table."""
     wh = new_warehouse(spark, "initial-load")
