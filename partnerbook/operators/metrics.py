@@ -243,3 +243,28 @@ def late_deliveries(current_headers: DataFrame, order_headers: DataFrame) -> Dat
         F.max("delay").cast("int").alias("max_delay_days"),
         F.count_if(F.to_date("first_received") > F.last_day("order_day")).alias("late_after_month_end"),
     )
+
+
+def delivery_lag_distribution(current_headers: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Per partner: exact percentiles of the days from order day to first delivery.
+
+    Orders are counted per partner and delay first, so that the running counts behind the
+    percentiles cover one row per delay, however many orders a partner has.
+    """
+    orders = current_headers.select("order_id", "partner_id", "order_day").distinct()
+    first = order_headers.groupBy("order_id").agg(F.min("received_at").alias("first_received"))
+    delay = F.datediff(F.to_date("first_received"), F.col("order_day")).cast("int")
+    counts = orders.join(first, "order_id").groupBy("partner_id", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    partner = Window.partitionBy("partner_id")
+    ranked = counts.withColumns(
+        {"up_to": F.sum("n").over(partner.orderBy("delay")), "total": F.sum("n").over(partner)}
+    )
+    return ranked.groupBy("partner_id").agg(
+        F.sum("n").alias("orders"),
+        *[
+            F.min(F.when(100 * F.col("up_to") >= percent * F.col("total"), F.col("delay"))).alias(f"p{percent}_days")
+            for percent in (50, 90, 99)
+        ],
+        F.max("delay").alias("max_days"),
+        F.sum(F.when(F.col("delay") > 2, F.col("n")).otherwise(0)).alias("late_orders"),
+    )

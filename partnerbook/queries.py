@@ -318,6 +318,11 @@ def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return mt.late_deliveries(c.current_headers, c.landing.order_headers)
 
 
+def delivery_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _chain(spark, source_dir)
+    return mt.delivery_lag_distribution(c.current_headers, c.landing.order_headers)
+
+
 # Reports ---------------------------------------------------------------------------------------
 
 
