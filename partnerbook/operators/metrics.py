@@ -268,3 +268,27 @@ def delivery_lag_distribution(current_headers: DataFrame, order_headers: DataFra
         F.max("delay").alias("max_days"),
         F.sum(F.when(F.col("delay") > 2, F.col("n")).otherwise(0)).alias("late_orders"),
     )
+
+
+def partner_price_position(attributed: DataFrame) -> DataFrame:
+    """Per partner, product and month: its unit price beside that of all other sellers.
+
+    Sales are summed per partner first, so a window holds one row per seller. Prices weigh
+    units; ``price_ratio`` is null when the others' price is 0.
+    """
+    sellers = attributed.groupBy("partner_id", "product_id", month_label("order_day").alias("month")).agg(
+        F.sum("quantity").alias("units"), F.sum("line_total").alias("value")
+    )
+    market = Window.partitionBy("product_id", "month")
+    rival_value = F.sum("value").over(market) - F.col("value")
+    rival_units = F.sum("units").over(market) - F.col("units")
+    compared = sellers.select(
+        "partner_id",
+        "product_id",
+        "month",
+        "units",
+        (F.col("value").cast("double") / F.col("units")).alias("own_price"),
+        (F.count(F.lit(1)).over(market) - 1).alias("rivals"),
+        F.try_divide(rival_value.cast("double"), rival_units).alias("rival_price"),
+    )
+    return compared.where("rivals > 0").withColumn("price_ratio", F.try_divide("own_price", "rival_price"))

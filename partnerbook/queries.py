@@ -318,6 +318,10 @@ def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return mt.late_deliveries(c.current_headers, c.landing.order_headers)
 
 
+def partner_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mt.partner_price_position(_chain(spark, source_dir).attributed)
+
+
 def delivery_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _chain(spark, source_dir)
     return mt.delivery_lag_distribution(c.current_headers, c.landing.order_headers)
