@@ -2,22 +2,27 @@
 
 A hash rolls over the bytes of a text; where it ends in enough one bits, a piece ends.
 Each piece is written as one character, so an edit changes the characters of the pieces
-it touches and no others. How many one bits are asked for sets the piece size. A
-fingerprint holds its size and two signatures, one for that size and one for twice the
-size, because texts of somewhat different lengths get different sizes.
+it touches and no others. How many one bits are asked for sets the piece size, which
+grows with the text. A fingerprint holds its size and two signatures, one for that size
+and one for twice the size, because texts of somewhat different lengths get different sizes.
+
+Where a text repeats itself, the hash does too, and would end a piece in every repeat or
+in none. So pieces have a least and a greatest length, and signatures cover such texts
+as evenly as others.
 """
 
 from __future__ import annotations
 
 import string
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A signature has fewer pieces than this where the text allows it.
+#: Pieces are sized so that a text has fewer than this at their average length.
 MOST_PIECES = 64
 #: Signatures must share a run of this many pieces to count as alike.
 COMMON_RUN = 7
@@ -46,23 +51,41 @@ def piecewise_hash(data: bytes) -> str:
         return "0::"
     with np.errstate(over="ignore"):
         values = rolling_hash(data)
-    bits, ends = 0, np.arange(len(values))
-    while True:
-        bits += 1
-        finer, ends = ends, ends[(values[ends] >> np.uint32(bits - 1)) & np.uint32(1) == 1]
-        if len(ends) < MOST_PIECES:
-            break
-    coarser = ends[(values[ends] >> np.uint32(bits)) & np.uint32(1) == 1]
-    return f"{bits}:{_signature(data, ends)}:{_signature(data, coarser)}"
-
-
-def _signature(data: bytes, ends: np.ndarray) -> str:
-    """A character for each piece, the rest after the last boundary included."""
-    letters, start = [], 0
-    for end in [*(ends + 1).tolist(), len(data)]:
-        if end > start:
-            letters.append(_LETTERS[zlib.crc32(data[start:end]) & 63])
+    bits = max(1, (len(data) // MOST_PIECES).bit_length())
+    return f"{bits}:{_signature(data, values, bits)}:{_signature(data, values, bits + 1)}"
+
+
+def _ends(values: np.ndarray, bits: int) -> list[int]:
+    """Where pieces end, the end of the text included.
+
+    A piece has a quarter to four times the size. If the hash ends none in that span, the
+    first of its highest values does, which is the same place in every repeat.
+    """
+    size = 1 << bits
+    marked = np.flatnonzero((values & np.uint32(size - 1)) == size - 1).tolist()
+    ends, start = [], 0
+    while start < len(values):
+        following = bisect_left(marked, start + size // 4)
+        end = marked[following] + 1 if following < len(marked) else len(values)
+        if end - start > 4 * size:
+            end = start + size + int(np.argmax(values[start + size : start + 4 * size])) + 1
+        ends.append(end)
         start = end
+    return ends
+
+
+def _signature(data: bytes, values: np.ndarray, bits: int) -> str:
+    """A character for each piece.
+
+    Equal pieces in a row take theirs from different bits of the piece's checksum, in
+    turn. Otherwise texts that repeat one word would be alike whenever one character is.
+    """
+    letters, start, last, repeats = [], 0, None, 0
+    for end in _ends(values, bits):
+        checksum = zlib.crc32(data[start:end])
+        repeats = (repeats + 1) % COMMON_RUN if checksum == last else 0
+        letters.append(_LETTERS[checksum >> 4 * repeats & 63])
+        start, last = end, checksum
     return "".join(letters)
 
 

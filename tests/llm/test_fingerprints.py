@@ -7,7 +7,7 @@ import random
 import pytest
 
 from partnerbook.llm import simhash
-from partnerbook.llm.piecewise import piecewise_hash
+from partnerbook.llm.piecewise import likeness, piecewise_hash
 from partnerbook.llm.simhash import keep_one, near_duplicates
 
 
@@ -46,3 +46,18 @@ def test_edits_change_only_their_pieces():
     edited = piecewise_hash(text[:3000] + b"an edit" + text[3000:]).split(":")
     assert edited[0] == size and edited[1][:12] == signature[:12] and edited[1][-12:] == signature[-12:]
     assert piecewise_hash(b"") == "0::" and piecewise_hash(b"a" * 50_000) == piecewise_hash(b"a" * 50_000)
+
+
+def test_texts_that_repeat_a_word_stay_comparable(spark):
+    draw = random.Random(4)
+    # Made-up texts: one word over and over, and the same with its last half replaced.
+    words = ["".join(draw.choice("abcdefgh") for _ in range(3 + i % 6)) + " " for i in range(40)]
+    other = "".join(chr(draw.randrange(32, 120)) for _ in range(10_000))
+    texts = [(word * 5000)[:20_000] for word in words]
+    prints = [piecewise_hash(text.encode()) for text in texts]
+    edited = [piecewise_hash((text[:10_000] + other).encode()) for text in texts]
+    rows = spark.createDataFrame(list(zip(prints, edited, prints[1:] + prints[:1])), "a string, edited string, unrelated string")
+    found = rows.select(likeness(rows.a, rows.edited).alias("edited"), likeness(rows.a, rows.unrelated).alias("unrelated")).collect()
+    assert min(r.edited for r in found) > 0.25
+    assert max(r.unrelated for r in found) < 0.25
+    assert len(set(prints)) == len(set(words))
