@@ -1,10 +1,12 @@
 """Replace personal data by invented data of the same kind and form.
 
 Found are e-mail addresses, phone numbers, network addresses, card numbers, hexadecimal
-secrets and names after a form of address. Each distinct entity gets one surrogate for
+secrets and names after a form of address, with all other mentions of these names in the
+same document. Each distinct entity gets one surrogate for
 the whole corpus, drawn with a secret key: the same person or number stays recognisable
 as the same, in any of its written forms, and no two share a surrogate. Surrogates keep
-the punctuation, length and letter case of what they replace; names keep gender and script.
+the punctuation, length and letter case of what they replace, network addresses only their
+notation; names keep gender and script.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from partnerbook.llm.columns import ROW, packed, unpacked
+from partnerbook.llm.columns import ROW, bound, packed, unpacked
 from partnerbook.llm.components import stored
 
 MALE = r"(?:Mr|Sir|Herr|Monsieur|Señor|Sr|Господин)"
@@ -22,14 +24,23 @@ FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 #: longer run of the same characters could have started, so long texts take linear time.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
+    "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-]?\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    # Without a country code: 555-123-4567, then numbers that start with a zero.
+    r"|(?<![\w.+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w.+-])(?:\(0\d{1,4}\) ?|0\d{1,4}[ -])\d{3,4}[ -]\d{3,4}(?![\w-])"
+    r"|(?<![\w.+-])(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{5,8}(?![\w-])"
+    r"|(?<![\w.+-])0\d(?:[ .-]\d{2}){4}(?![\w-])",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-]?\d)",
+    "address6": r"(?<![\w:.])(?=[A-Fa-f:]{0,39}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}|(?:[0-9A-Fa-f]{1,4}:){1,7}:)(?!:?\w|\.\d)",
     "secret": r"(?<!\w)[0-9A-Fa-f]{32,64}+(?!\w)",
     "man": rf"(?<!\w){MALE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
     "woman": rf"(?<!\w){FEMALE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
+#: Between a word and what is no word.
+WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
 ANY = "(?U)(?:" + "|".join(PATTERNS.values()) + ")"
 #: Syllables for invented names, by script, and endings by gender.
 SYLLABLES = {
@@ -59,24 +70,32 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     known = distinct_surrogates(parts.select("kind", "plain").distinct(), key)
     renamed = (
         parts.join(known, ["kind", "plain"])
-        .groupBy("entity")
+        .groupBy("entity", "kind")
         .agg(F.sort_array(F.collect_list(F.struct("part", "written", "surrogate"))).alias("parts"))
-        .select("entity", _rewritten(F.col("entity"), F.col("parts")).alias("new"))
+        .select(
+            "entity",
+            _rewritten(F.col("entity"), F.col("parts")).alias("new"),
+            F.when(F.col("kind").isin("man", "woman"), F.col("parts")).alias("name"),
+        )
     )
     changes = (
         entities.join(renamed, "entity")
         .groupBy("id", "id2")
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "new"))), lambda e: e["new"]).alias("new"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "new", "name"))).alias("found"))
+        .select("id", "id2", F.col("found")["new"].alias("new"), _names(F.col("found")).alias("names"))
     )
+    named = F.size("names") > 0
     between = F.split(text, ANY, -1)
-    changed = F.array_join(F.zip_with(between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    renamed_between = F.when(named, F.transform(between, lambda piece: _with_names(piece, F.col("names")))).otherwise(between)
+    changed = F.array_join(F.zip_with(renamed_between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    mentions = F.when(named, F.aggregate(between, F.lit(0), lambda n, piece: n + _mentions(piece, F.col("names"))))
     fields = [
         F.when(F.col("new").isNotNull(), changed).otherwise(text).alias(name) if name == "text" else F.col(ROW)[name].alias(name)
         for name in docs.columns
     ]
     return unpacked(
         rows.join(changes, ["id", "id2"], "left").select(
-            F.struct(*fields).alias(ROW), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced")
+            F.struct(*fields).alias(ROW), (F.coalesce(F.size("new"), F.lit(0)) + F.coalesce(mentions, F.lit(0))).alias("n_replaced")
         ),
         "n_replaced",
     )
@@ -117,9 +136,56 @@ def _parts() -> Column:
     )
 
 
+def _names(found: Column) -> Column:
+    """Surrogates by lower-case name; of a man and a woman with one name, the first counts."""
+    parts = F.flatten(
+        F.transform(
+            F.filter(found, lambda e: e["name"].isNotNull()),
+            lambda e: F.transform(
+                e["name"], lambda p: F.struct(F.lower(p["written"]).alias("name"), e["place"].alias("place"), p["surrogate"].alias("surrogate"))
+            ),
+        )
+    )
+    firsts = bound(
+        F.sort_array(parts),
+        lambda all_: F.filter(all_, lambda p, i: (i == 0) | (F.get(all_, i - 1)["name"] != p["name"])),
+    )
+    return F.map_from_entries(F.transform(firsts, lambda p: F.struct(p["name"], p["surrogate"])))
+
+
+def _is_name(word: Column, names: Column) -> Column:
+    return word.rlike(r"^\p{Lu}") & F.map_contains_key(names, F.lower(word))
+
+
+def _with_names(text: Column, names: Column) -> Column:
+    """``text`` with the surrogates of all capitalised words that are among ``names``."""
+    words = F.split(text, WORD_EDGE, -1)
+    new = lambda word: F.when(_is_name(word, names), _cased(word, names[F.lower(word)])).otherwise(word)
+    return F.array_join(F.transform(words, new), "")
+
+
+def _mentions(text: Column, names: Column) -> Column:
+    return F.size(F.filter(F.split(text, WORD_EDGE, -1), lambda word: _is_name(word, names)))
+
+
 def _plain(kind: Column, written: Column) -> Column:
-    """One form for all ways to write an entity: digits only, or lower case."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(written, r"\D", "")).otherwise(F.lower(written))
+    """One form for all ways to write an entity: digits only, all groups, or lower case."""
+    return (
+        F.when(kind.isin("phone", "card"), F.regexp_replace(written, r"\D", ""))
+        .when(kind == "address6", _all_groups(F.lower(written)))
+        .otherwise(F.lower(written))
+    )
+
+
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with its eight groups written out, without leading zeros."""
+
+    def groups(side: int) -> Column:
+        written = F.filter(F.split(F.coalesce(F.get(F.split(address, "::"), F.lit(side)), F.lit("")), ":"), lambda g: g != "")
+        return F.transform(written, lambda g: F.regexp_replace(g, "^0+(?=.)", ""))
+
+    left_out = F.greatest(8 - F.size(groups(0)) - F.size(groups(1)), F.lit(0))
+    return F.array_join(F.concat(groups(0), F.array_repeat(F.lit("0"), left_out), groups(1)), ":")
 
 
 def _surrogate(key: str) -> Column:
@@ -144,6 +210,16 @@ def _surrogate(key: str) -> Column:
     # The last label of a domain and the first digit of a number tell country and type.
     email = F.concat(F.regexp_replace(drawn(digits + letters), r"\.[^.]*$", ""), F.regexp_extract("plain", r"\.[^.]*$", 0))
     address = F.concat_ws(".", number(F.lit(0)) % 223 + 1, *[number(F.lit(i)) % 256 for i in (3, 6, 9)])
+    # Groups of zeros stay, so that the address can be shortened where it was before.
+    address6 = F.array_join(
+        F.transform(
+            F.split("plain", ":"),
+            lambda group, i: F.when(group == "0", group).otherwise(
+                F.concat(F.translate(F.substring(digest, i * 4 + 1, F.lit(1)), "0", "2"), F.substring(digest, i * 4 + 2, F.lit(3)))
+            ),
+        ),
+        ":",
+    )
     numeric = F.concat(F.substring("plain", 1, 1), F.substring(drawn(digits + letters), F.lit(2), F.length("plain")))
     script = F.when(F.col("plain").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = F.lit(None).cast("string")
@@ -154,22 +230,25 @@ def _surrogate(key: str) -> Column:
     return (
         F.when(kind == "email", email)
         .when(kind == "address", address)
+        .when(kind == "address6", address6)
         .when(kind.isin("phone", "card"), numeric)
         .when(kind == "secret", drawn(digits + "abcdef"))
         .otherwise(name)
     )
 
 
+def _cased(written: Column, new: Column) -> Column:
+    """``new`` in the letter case of ``written``."""
+    return (
+        F.when((written == F.upper(written)) & (written != F.lower(written)), F.upper(new))
+        .when(written.rlike(r"^\p{Lu}\p{Ll}+$"), F.initcap(new))
+        .otherwise(new)
+    )
+
+
 def _rewritten(entity: Column, parts: Column) -> Column:
     """The entity with its parts' surrogates, written the way the parts were."""
 
-    def cased(written: Column, new: Column) -> Column:
-        return (
-            F.when((written == F.upper(written)) & (written != F.lower(written)), F.upper(new))
-            .when(written.rlike(r"^\p{Lu}\p{Ll}+$"), F.initcap(new))
-            .otherwise(new)
-        )
-
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("digits"))
 
     def refilled(written: Column, new: Column) -> Column:
@@ -195,9 +274,13 @@ def _rewritten(entity: Column, parts: Column) -> Column:
             F.concat_ws(
                 " ",
                 F.substring_index(entity, " ", 1),
-                F.transform(parts, lambda p: cased(p["written"], p["surrogate"])),
+                F.transform(parts, lambda p: _cased(p["written"], p["surrogate"])),
             ),
         )
         .when(numeric, refilled(whole["written"], whole["surrogate"]))
-        .otherwise(cased(whole["written"], whole["surrogate"]))
+        .when(
+            entity.contains("::"),
+            _cased(entity, F.regexp_replace(whole["surrogate"], "^((?:[1-9a-f][0-9a-f]*:)*?)0(?::0)*(?::|$)", "$1:")),
+        )
+        .otherwise(_cased(whole["written"], whole["surrogate"]))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -42,6 +43,42 @@ def test_form_and_identity(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_other_mentions_of_a_name(spark):
+    texts = [
+        (1, "Smith? Mr. John Smith came. Smith's dog left; SMITH, Smithson and a smith stayed with John."),
+        (2, "Smith and John are not introduced here."),
+        (3, "Mrs. Smith met Mr. Smith. Smith left."),
+    ]
+    rows = sorted(replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect())
+    found = re.fullmatch(
+        r"(\w+)\? Mr\. (\w+) (\w+) came\. (\w+)'s dog left; (\w+), Smithson and a smith stayed with (\w+)\.", rows[0].text
+    )
+    smith, john = found[3], found[2]
+    assert "Smith" != smith != john != "John"
+    assert found.groups() == (smith, john, smith, smith, smith.upper(), john)
+    assert rows[1].text == texts[1][1]
+    woman, man, later = re.fullmatch(r"Mrs\. (\w+) met Mr\. (\w+)\. (\w+) left\.", rows[2].text).groups()
+    assert later == woman != man == smith
+    assert [r.n_replaced for r in rows] == [5, 0, 3]
+
+
+def test_national_phone_numbers_and_long_addresses(spark):
+    phones = ["555-123-4567", "(555) 123-4567", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958", "01632 960001", "030/1234567", "01 23 45 67 89"]
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8A2E:0370:7334", "fe80::1", "2001:db8::"]
+    kept = ["2024-01-02 10:30:45", "01-02-2024 10:30", "std::vector", "a[::2]", "00:1a:2b:3c:4d:5e", "10.000 000 1", "1:2"]
+    texts = [(i, f"See {entity}: yes, {entity}.") for i, entity in enumerate(phones + addresses + kept)]
+    rows = sorted(replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect())
+    new = [re.fullmatch(r"See (.+): yes, \1\.", r.text)[1] for r in rows]
+    assert [r.n_replaced for r in rows] == [2] * len(phones + addresses) + [0] * len(kept)
+    assert new[len(phones + addresses) :] == kept
+    for old, phone in zip(phones, new):
+        assert phone != old and re.sub(r"\d", "0", phone) == re.sub(r"\d", "0", old)
+    assert re.sub(r"\D", "", new[0]) == re.sub(r"\D", "", new[1])
+    found = [ipaddress.ip_address(a) for a in new[len(phones) : -len(kept)]]
+    assert found[0] == found[1] and len({*found, *map(ipaddress.ip_address, addresses)}) == 6
+    assert ["::" in a for a in new[len(phones) : -len(kept)]] == [True, False, True, True]
+
+
 def test_surrogates_that_meet_are_drawn_again(spark, monkeypatch):
     # Few outcomes at first, so that many meet.
     few = F.concat(F.lit("s"), F.pmod(F.xxhash64("plain", "attempt"), F.lit(40) * (F.col("attempt") + 1)))
