@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerbook.llm import licences, quality, toxicity
+from partnerbook.llm import licences, quality, setsketch, toxicity
 from partnerbook.llm.columns import remainder
 from partnerbook.llm.decontamination import mark_contamination
 from partnerbook.llm.learning import score_columns
@@ -79,6 +79,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 percent of their word shingles, and keep one of each group."""
+    groups = setsketch.near_duplicates(table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
