@@ -152,16 +152,17 @@ def attributed_items(current_headers: DataFrame, current_items: DataFrame) -> Da
     return pairs.withColumn("untrackable", untrackable).where(~F.col("untrackable")).select(*ATTRIBUTED_COLUMNS)
 
 
-def pairs_within_orders(delivery_rows: DataFrame) -> DataFrame:
+def pairs_within_orders(delivery_rows: DataFrame, *version: str) -> DataFrame:
     """Candidate header-item pairs made inside each order's partition of the delivery rows.
 
     The rows are already partitioned by ``order_id``, so each item row gets the list
     of its order's header rows through a window (a handful per order) and keeps the
     headers it matches: all of them in a single-header order, those with an equal
     amount otherwise. No join and no further shuffle is needed; the result equals
-    ``candidate_pairs`` on the current headers and items.
+    ``candidate_pairs`` on the current headers and items. Columns in ``version`` tell
+    several deliveries of one order apart and are kept.
     """
-    order = Window.partitionBy("order_id")
+    order = Window.partitionBy("order_id", *version)
     is_header = F.col("kind") == "h"
     header = F.struct("partner_id", "customer_id", "branch_id", "amount_paid")
     kept = delivery_rows.where(~F.col("bad")).withColumn(
@@ -180,24 +181,28 @@ def pairs_within_orders(delivery_rows: DataFrame) -> DataFrame:
             "unit_price",
             "line_total",
             "header_count",
+            *version,
             F.explode(matches).alias("h"),
         )
         .select("*", "h.partner_id", "h.customer_id", "h.branch_id", "h.amount_paid")
-        .select(*ATTRIBUTED_COLUMNS, "header_count")
+        .select(*ATTRIBUTED_COLUMNS, "header_count", *version)
     )
 
 
-def attribute_within_orders(delivery_rows: DataFrame) -> DataFrame:
-    """Attribution without a join: in-order pairs, untrackable orders judged per order."""
-    order = Window.partitionBy("order_id")
+def attribute_within_orders(delivery_rows: DataFrame, *version: str) -> DataFrame:
+    """Attribution without a join: in-order pairs, untrackable orders judged per order.
+
+    ``version`` is that of :func:`pairs_within_orders`.
+    """
+    order = Window.partitionBy("order_id", *version)
     untrackable = (F.col("header_count") > 1) & (
         F.size(F.collect_set("line_total").over(order)) < F.size(F.collect_set("product_id").over(order))
     )
     return (
-        pairs_within_orders(delivery_rows)
+        pairs_within_orders(delivery_rows, *version)
         .withColumn("untrackable", untrackable)
         .where(~F.col("untrackable"))
-        .select(*ATTRIBUTED_COLUMNS)
+        .select(*ATTRIBUTED_COLUMNS, *version)
     )
 
 

@@ -12,7 +12,7 @@ rows partitioned by order, so the grouping that follows needs no further shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerbook.functions import month_label, month_start
@@ -131,6 +131,13 @@ def order_commission(normalized: DataFrame, categories: DataFrame) -> DataFrame:
     return commission_rows(normalized, categories).select(*COMMISSION_COLUMNS)
 
 
+def volume_bonus(total: Column, step: int = BONUS_STEP, reward: int = BONUS_REWARD) -> Column:
+    """The reward for every full step in a month's commission."""
+    # Dividing decimals rounds the quotient, which could complete a step; whole numbers do not.
+    whole = F.floor(total).cast("bigint")
+    return ((whole - F.pmod(whole, F.lit(step))) / F.lit(step) * F.lit(reward)).cast("bigint")
+
+
 def partner_monthly_commission(
     commission: DataFrame, step: int = BONUS_STEP, reward: int = BONUS_REWARD
 ) -> DataFrame:
@@ -140,9 +147,6 @@ def partner_monthly_commission(
     bonus counts the full steps in the unrounded sum; ``payable = gross - bonus``. The bonus
     is a discount because the partner pays the commission.
     """
-    # Dividing decimals rounds the quotient, which could complete a step; whole numbers do not.
-    whole = F.floor("s").cast("bigint")
-    steps = (whole - F.pmod(whole, F.lit(step))) / F.lit(step)
     return (
         commission.groupBy("partner_id", month_label("order_day").alias("month"))
         .agg(F.sum("commission").alias("s"))
@@ -150,7 +154,7 @@ def partner_monthly_commission(
             "partner_id",
             "month",
             F.round("s", 2).cast("decimal(18,2)").alias("gross"),
-            (steps * F.lit(reward)).cast("bigint").alias("bonus"),
+            volume_bonus(F.col("s"), step, reward).alias("bonus"),
         )
         .withColumn("payable", (F.col("gross") - F.col("bonus")).cast("decimal(18,2)"))
         .select(*REPORT_COLUMNS)

@@ -135,7 +135,6 @@ def latest_of_tagged(delivered: DataFrame) -> LatestDelivery:
     """
     order = Window.partitionBy("order_id")
     is_header = F.col("kind") == "h"
-    reason = F.when(is_header, _first_reason(HEADER_REASONS)).otherwise(_first_reason(ITEM_REASONS))
     rows = (
         delivered.withColumns(
             {
@@ -149,18 +148,27 @@ def latest_of_tagged(delivered: DataFrame) -> LatestDelivery:
         )
         .withColumn("kind", F.when(F.col("latest_at").isNull(), F.lit("x")).otherwise(F.col("kind")))
         .drop("latest_at", "latest_item_at")
-        .dropDuplicates()
+    )
+    return LatestDelivery(rows=judged(rows, "order_id"))
+
+
+def judged(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows of deliveries told apart by ``key``, exact repeats once, each delivery judged as a whole."""
+    delivery = Window.partitionBy(*key)
+    is_header = F.col("kind") == "h"
+    reason = F.when(is_header, _first_reason(HEADER_REASONS)).otherwise(_first_reason(ITEM_REASONS))
+    return (
+        rows.dropDuplicates()
         .withColumn("order_day", F.when(is_header, order_day("order_date")))
         .withColumn("reason", F.when(F.col("kind") == "x", F.lit("no_header")).otherwise(reason))
         .withColumns(
             {
-                "bad": F.bool_or(F.col("reason").isNotNull()).over(order),
-                "header_count": F.count(F.when(is_header, F.lit(1))).over(order),
-                "day_of_order": F.min("order_day").over(order),
+                "bad": F.bool_or(F.col("reason").isNotNull()).over(delivery),
+                "header_count": F.count(F.when(is_header, F.lit(1))).over(delivery),
+                "day_of_order": F.min("order_day").over(delivery),
             }
         )
     )
-    return LatestDelivery(rows=rows)
 
 
 def current_order_headers(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:

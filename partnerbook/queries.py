@@ -18,14 +18,17 @@ from partnerbook.chain import CommissionChain
 from partnerbook.operators import approx as ap
 from partnerbook.operators import as_written as aw
 from partnerbook.operators import attribution as at
+from partnerbook.operators import baskets as bk
 from partnerbook.operators import dimensions as dm
 from partnerbook.operators import metrics as mt
 from partnerbook.operators import quality as qa
 from partnerbook.operators import reports as rp
 from partnerbook.operators import scoring as sc
+from partnerbook.operators.billing import HISTORY_COLUMNS, LEDGER_COLUMNS, commission_changes
 from partnerbook.operators.current import invalid_rows
 from partnerbook.operators.curation import with_order_month
 from partnerbook.operators.quality import ValidationFailed
+from partnerbook.plans import billing as bl
 from partnerbook.plans import loading as ld
 from partnerbook.plans import merge as mg
 from partnerbook.plans import refresh as rf
@@ -505,7 +508,34 @@ def commission_refresh(spark: SparkSession, source_dir: str, month: str | None =
         return rf.read_report(wh)
     start = dt.datetime.fromisoformat(f"{month}-01")
     rf.write_curated(wh, CommissionChain(ReceivedBefore(spark, source_dir, cut=start)))
-    return rf.refresh_month(wh, Landing(spark, source_dir), month)
+    landing = Landing(spark, source_dir)
+    ld.load_table(wh, landing.order_headers, SPEC_BY_NAME["order_headers"], gate=False)
+    landing.order_headers = wh.table(wh.raw, "order_headers")
+    return rf.refresh_month(wh, landing, month)
+
+
+def commission_billing_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every monthly run bills or credits each partner for each month, posted to a ledger."""
+    wh = _zones(spark, "billing")
+    bl.post_bills(wh, Landing(spark, source_dir))
+    return wh.table(wh.curated, bl.LEDGER_TABLE).select(*LEDGER_COLUMNS)
+
+
+def commission_billing_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders behind every posted change, with their commission before and after."""
+    return commission_changes(Landing(spark, source_dir))
+
+
+def order_delivery_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable delivery's header rows with the time in which they were in force; items in a table beside it."""
+    wh = _zones(spark, "history")
+    bl.write_history(wh, Landing(spark, source_dir))
+    return wh.table(wh.curated, bl.HEADER_HISTORY_TABLE).select(*HISTORY_COLUMNS)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with their lift over chance."""
+    return bk.products_bought_together(_chain(spark, source_dir).current_items)
 
 
 def partner_statement_export(spark: SparkSession, source_dir: str) -> DataFrame:

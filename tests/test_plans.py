@@ -1,6 +1,11 @@
 """Physical plans: built-in operators only, pruned scans, no cartesian products."""
 
 from partnerbook import queries as Q
+from partnerbook.chain import CommissionChain
+from partnerbook.plans import loading as ld
+from partnerbook.plans.refresh import orders_dated_in
+from partnerbook.plans.specs import SPEC_BY_NAME
+from partnerbook.sources import Landing
 
 
 def _plan(df) -> str:
@@ -8,13 +13,14 @@ def _plan(df) -> str:
 
 
 def test_core_chain_has_no_python_and_no_cartesian(spark, sf_small):
-    plan = _plan(Q.partner_monthly_commission(spark, sf_small))
+    plan = _plan(CommissionChain(Landing(spark, sf_small)).report)
+    assert "Exchange hashpartitioning(order_id" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 
 def test_current_orders_shuffle_once_per_pass(spark, sf_small):
-    plan = _plan(Q.current_order_headers(spark, sf_small))
+    plan = _plan(CommissionChain(Landing(spark, sf_small)).current_headers)
     assert plan.count("Exchange hashpartitioning(order_id") == 1
 
 
@@ -31,3 +37,14 @@ def test_statement_filter_reaches_the_scan(spark, sf_small):
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(Q.top_products_by_partner(spark, sf_small))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_refresh_reads_only_the_months_header_partitions(spark, sf_small):
+    warehouse = Q.new_warehouse(spark, "t-pruned")
+    warehouse.create_zones()
+    june = Landing(spark, sf_small).order_headers.where("order_date LIKE '2022-0_-01%'")
+    ld.load_table(warehouse, june, SPEC_BY_NAME["order_headers"], gate=False)
+    found = orders_dated_in(warehouse.table(warehouse.raw, "order_headers"), "2022-06")
+    partitions = _plan(found).split("PartitionFilters: [")[1]
+    assert partitions.startswith("isnotnull(partition_day") and ">= 2022-06-01" in partitions
+    assert found.count() == june.where("order_date LIKE '2022-06-01%'").select("order_id").distinct().count()

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from partnerbook import queries as Q
@@ -12,6 +14,7 @@ from partnerbook.plans import refresh as rf
 from partnerbook.plans.specs import SPEC_BY_NAME
 from partnerbook.sources import Landing, ReceivedBefore
 from partnerbook.sources.delimited import NULL_MARKER, read_delimited, write_delimited
+from tests.fixtures import seven_orders
 
 
 def _files(folder):
@@ -163,3 +166,31 @@ def test_as_written_tables(spark, sf_small):
     assert wh.exists(wh.curated, "normalized_orders_as_written") == unique
     got = wh.table(wh.curated, "partner_commission_as_written").count()
     assert got == Q.partner_commission_as_written(spark, sf_small).count()
+
+
+@pytest.fixture(scope="module")
+def odd_report(spark, odd_dir):
+    """The monthly report on tables where a branch's city is listed in two states, so that order keys repeat."""
+    return Q.partner_monthly_commission(spark, odd_dir)
+
+
+def test_report_run_goes_on_when_an_order_key_repeats(spark, odd_dir, odd_report):
+    found = Q.commission_report_run(spark, odd_dir)
+    assert found.count() > 0 and found.exceptAll(odd_report).isEmpty() and odd_report.exceptAll(found).isEmpty()
+
+
+def test_refresh_goes_on_when_an_order_key_repeats(spark, odd_dir, odd_report):
+    found, month = Q.commission_refresh(spark, odd_dir), odd_report.where("month = '2022-06'")
+    assert found.count() > 0 and found.exceptAll(month).isEmpty() and month.exceptAll(found).isEmpty()
+
+
+def test_analysts_query_the_zones_by_name(spark, tmp_path):
+    """Yearly sums of the seven made-up orders, worked out by hand."""
+    for name, table in seven_orders(spark).tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = Q.warehouse_sql(spark, str(tmp_path)).orderBy("partner_id").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "NORTH", "2021", 1, D("20.41"), 0, D("20.41")),
+        (2, "SOUTH", "2021", 1, D("3.60"), 0, D("3.60")),
+        (3, "EAST", "2021", 1, D("12000.00"), 100, D("11900.00")),
+    ]
