@@ -55,7 +55,7 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(1, docs.count()) / mix.range_rows)))
     rows = packed(docs).select(
         ROW,
-        F.col(ROW)["source"].alias("origin"),
+        source_key(F.col(ROW)["source"]).alias("origin"),
         word_count(F.col(ROW)["text"]).alias("size"),
         F.xxhash64(F.lit(mix.seed), ROW).alias("key"),
     )
@@ -70,16 +70,13 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     targets = source_targets(ranges.groupBy("origin").agg(F.sum("words").alias("source_size")), mix)
     plan = starts.join(
         targets.join(_shard_ends(targets, mix), F.col("position") == F.col("place")),
-        F.col("origin").eqNullSafe(F.col("of_source")),
+        F.col("origin") == F.col("of_source"),
     ).select("origin", "range", "start", "source_size", "target", "ends")
-    plan = plan.withColumnsRenamed({"origin": "plan_origin", "range": "plan_range"})
 
     in_range = W.partitionBy("origin", "range").orderBy("key", "size")
     offset = F.sum("size").over(in_range.rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
-    placed = rows.withColumn("offset", offset).join(
-        plan,
-        F.col("origin").eqNullSafe(F.col("plan_origin")) & (F.col("range") == F.col("plan_range")),
-    )
+    # The rows stay where the window needs them: it and the join have the same keys.
+    placed = rows.withColumn("offset", offset).join(plan, ["origin", "range"])
     middle = F.col("start") + F.col("offset") + F.col("size") / 2
     copies = F.filter(
         F.transform(
@@ -109,20 +106,26 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     rows = packed(docs).select(ROW, F.col(ROW)["text"].alias("text"), F.col(ROW)["source"].alias("source"))
     copies = plan_mix(rows, mix).select(ROW, F.posexplode("shards").alias("copy", "shard"))
     key = F.xxhash64(F.lit(mix.seed + 1), ROW, "copy")
-    parts = copies.repartition("shard", F.pmod(key, F.lit(64)))
+    parts = math.ceil(docs.count() * mix.volume / mix.shards / mix.range_rows)
+    parts = copies.repartition("shard", F.pmod(key, F.lit(max(1, parts))))
     return unpacked(parts.sortWithinPartitions("shard", key).select(ROW, "shard"), "shard")
 
 
+def source_key(source: Column) -> Column:
+    """A source's name as a key that is never null and sorts like the name, no name last."""
+    return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
+
+
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Words that the mix takes from each source.
 
     Filling all sources at rates equal to their weights, the one with the least room for
     its weight is full first; what is left goes to the others. So with sources in that
     order, those up to some point are full and the rest share what remains by weight.
-    ``sources`` has one row for each source (``origin``, ``source_size``).
+    ``sources`` has one row for each source (``origin``, its key, and ``source_size``).
     """
     weights = F.array(*[F.lit(float(w)) for w in mix.weights])
-    place = F.row_number().over(W.orderBy(F.col("origin").asc_nulls_last())) - 1
+    place = F.row_number().over(W.orderBy("origin")) - 1
     weighed = sources.select(
         F.col("origin").alias("of_source"),
         "source_size",

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerbook.llm import licences, quality, setsketch, toxicity
-from partnerbook.llm.columns import remainder
+from partnerbook.llm.columns import remainder, word_count
 from partnerbook.llm.decontamination import mark_contamination
 from partnerbook.llm.learning import score_columns
-from partnerbook.llm.mixing import plan_mix
+from partnerbook.llm.mixing import Mix, mix_sources, source_key, source_targets
 from partnerbook.llm.sharding import shard_rows
 from partnerbook.llm.simhash import near_duplicates
 from partnerbook.llm.surrogates import replace_personal_data
@@ -28,16 +28,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 16 shards whose row counts differ by one at most."""
-    docs = table(spark, folder, "documents").select(
+    placed = shard_rows(table(spark, folder, "documents"), SHARDS)
+    return placed.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"),
-    )
-    placed = shard_rows(docs, SHARDS)
-    return placed.select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         F.col("slot").cast("long"),
@@ -46,10 +41,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a weighted mix of all sources takes."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
-    planned = plan_mix(docs)
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "shards")
+    """Mix all sources by weight, and count the words of every document that the mix holds."""
+    docs, mix = table(spark, folder, "documents").select("doc_id", "source", "text"), Mix()
+    copies = mix_sources(docs, mix).groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("words"))
+    sized = docs.select("doc_id", source_key(F.col("source")).alias("origin"), word_count(F.col("text")).alias("size"))
+    targets = source_targets(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), mix)
+    both = sized.join(targets, sized["origin"] == targets["of_source"]).join(copies, "doc_id", "left")
+    return both.select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,7 +163,8 @@ def records(stream: IO[bytes], wanted, with_payload: bool) -> Iterator[dict]:
             http, used = _fields(stream)
             left -= used
             # A revisit keeps the headers of the response, which state its length.
-            row["payload_length"] = int(http.get("content-length", left))
+            stated = http.get("content-length", "") if row["record_type"] == "revisit" else ""
+            row["payload_length"] = int(stated) if stated.isdigit() else left
         if with_payload and row["record_type"] != "revisit":
             row["payload"], left = stream.read(left), 0
         stream.seek(left, 1)
