@@ -1,7 +1,7 @@
 """Replace personal data by invented data of the same kind and form.
 
 Found are e-mail addresses, phone numbers, network addresses, card numbers, hexadecimal
-secrets and names after a form of address, with all other mentions of these names in the
+secrets and names of up to four words after a form of address, with all other mentions of these names in the
 same document. Each distinct entity gets one surrogate for
 the whole corpus, drawn with a secret key: the same person or number stays recognisable
 as the same, in any of its written forms, and no two share a surrogate. Surrogates keep
@@ -18,8 +18,22 @@ from pyspark.sql import functions as F
 from partnerbook.llm.columns import ROW, bound, packed, unpacked
 from partnerbook.llm.components import stored
 
-MALE = r"(?:Mr|Sir|Herr|Monsieur|Señor|Sr|Господин)"
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
+#: Forms of address by gender; those of professions tell none.
+TITLES = {
+    "man": "Mr Sir Herr Monsieur Señor Sr Господин".split(),
+    "woman": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split(),
+    "person": "Dr Prof".split(),
+}
+#: A word of a name, with inner capitals, hyphens and apostrophes.
+NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:-\p{L}[\p{L}\p{M}]*+|['’]\p{Lu}[\p{L}\p{M}]*+)*+"
+
+
+def _named(gender: str) -> str:
+    """A form of address, as written or in capitals, and up to four words of a name."""
+    titles = "|".join(t for title in TITLES[gender] for t in (title, title.upper()))
+    return rf"(?<!\w)(?:{titles})\.? {NAME}(?: {NAME}){{0,3}}"
+
+
 #: Kinds in the order in which they are told apart; each pattern starts only where no
 #: longer run of the same characters could have started, so long texts take linear time.
 PATTERNS = {
@@ -36,8 +50,9 @@ PATTERNS = {
     "address6": r"(?<![\w:.])(?=[A-Fa-f:]{0,39}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
     r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}|(?:[0-9A-Fa-f]{1,4}:){1,7}:)(?!:?\w|\.\d)",
     "secret": r"(?<!\w)[0-9A-Fa-f]{32,64}+(?!\w)",
-    "man": rf"(?<!\w){MALE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
-    "woman": rf"(?<!\w){FEMALE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "man": _named("man"),
+    "woman": _named("woman"),
+    "person": _named("person"),
 }
 #: Between a word and what is no word.
 WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
@@ -47,7 +62,16 @@ SYLLABLES = {
     "latin": "ba be da de fa fe ga ka ke la le ma me mi na ne no pa ra re ri ro sa se so ta te ti va ve vi za".split(),
     "cyrillic": "ба бе да де фа фе га ка ке ла ле ма ме ми на не но па ра ре ри ро са се со та те ти ва ве ви за".split(),
 }
-ENDINGS = {("latin", "man"): "n", ("latin", "woman"): "lia", ("cyrillic", "man"): "н", ("cyrillic", "woman"): "лия"}
+ENDINGS = {
+    ("latin", "man"): "n",
+    ("latin", "woman"): "lia",
+    ("latin", "person"): "s",
+    ("cyrillic", "man"): "н",
+    ("cyrillic", "woman"): "лия",
+    ("cyrillic", "person"): "с",
+}
+#: Draws after which a surrogate gets longer by one character or syllable, so that free ones never run out.
+PATIENCE = 3
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -75,7 +99,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select(
             "entity",
             _rewritten(F.col("entity"), F.col("parts")).alias("new"),
-            F.when(F.col("kind").isin("man", "woman"), F.col("parts")).alias("name"),
+            F.when(F.col("kind").isin(*TITLES), F.col("parts")).alias("name"),
         )
     )
     changes = (
@@ -122,18 +146,26 @@ def distinct_surrogates(known: DataFrame, key: str) -> DataFrame:
 
 
 def _kind(entity: Column) -> Column:
-    kind = F.lit("woman")
+    kind = F.lit("person")
     for name in reversed(list(PATTERNS)[:-1]):
         kind = F.when(entity.rlike(f"(?U)^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
 
 def _parts() -> Column:
-    """What of an entity gets a surrogate of its own: each word of a name, else all of it."""
-    words = F.split("entity", " ")
-    return F.when(F.col("kind").isin("man", "woman"), F.slice(words, F.lit(2), F.size(words))).otherwise(
-        F.array("entity")
-    )
+    """What of an entity gets a surrogate of its own: each run of letters in a name, else all of it.
+
+    Initials stay, unless there is nothing else.
+    """
+    runs = F.regexp_extract_all(_name(F.col("entity")), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1))
+    longer = F.filter(runs, lambda run: F.length(run) > 1)
+    words = F.when(F.size(longer) > 0, longer).otherwise(runs)
+    return F.when(F.col("kind").isin(*TITLES), words).otherwise(F.array("entity"))
+
+
+def _name(entity: Column) -> Column:
+    """What follows the form of address."""
+    return F.regexp_replace(entity, r"^[^ ]+ ", "")
 
 
 def _names(found: Column) -> Column:
@@ -141,8 +173,9 @@ def _names(found: Column) -> Column:
     parts = F.flatten(
         F.transform(
             F.filter(found, lambda e: e["name"].isNotNull()),
+            # An initial is no mention wherever else the letter stands.
             lambda e: F.transform(
-                e["name"], lambda p: F.struct(F.lower(p["written"]).alias("name"), e["place"].alias("place"), p["surrogate"].alias("surrogate"))
+                F.filter(e["name"], lambda p: F.length(p["written"]) > 1), lambda p: F.struct(F.lower(p["written"]).alias("name"), e["place"].alias("place"), p["surrogate"].alias("surrogate"))
             ),
         )
     )
@@ -207,32 +240,37 @@ def _surrogate(key: str) -> Column:
         )
 
     kind, digits, letters = F.col("kind"), "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    growth = F.floor(F.col("attempt") / PATIENCE).cast("int")
+    more = lambda wanted: F.substring(F.translate(digest, digits + "abcdef", wanted), F.lit(90), growth)
     # The last label of a domain and the first digit of a number tell country and type.
-    email = F.concat(F.regexp_replace(drawn(digits + letters), r"\.[^.]*$", ""), F.regexp_extract("plain", r"\.[^.]*$", 0))
+    email = F.concat(more("abcdefghijklmnop"), F.regexp_replace(drawn(digits + letters), r"\.[^.]*$", ""), F.regexp_extract("plain", r"\.[^.]*$", 0))
     address = F.concat_ws(".", number(F.lit(0)) % 223 + 1, *[number(F.lit(i)) % 256 for i in (3, 6, 9)])
     # Groups of zeros stay, so that the address can be shortened where it was before.
     address6 = F.array_join(
         F.transform(
             F.split("plain", ":"),
-            lambda group, i: F.when(group == "0", group).otherwise(
+            lambda group, i: F.when((group == "0") & (growth == 0), group).otherwise(
                 F.concat(F.translate(F.substring(digest, i * 4 + 1, F.lit(1)), "0", "2"), F.substring(digest, i * 4 + 2, F.lit(3)))
             ),
         ),
         ":",
     )
-    numeric = F.concat(F.substring("plain", 1, 1), F.substring(drawn(digits + letters), F.lit(2), F.length("plain")))
+    numeric = F.concat(
+        F.substring("plain", 1, 1), F.substring(drawn(digits + letters), F.lit(2), F.length("plain")), more("0123456789012345")
+    )
     script = F.when(F.col("plain").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = F.lit(None).cast("string")
     for (written_in, gender), ending in ENDINGS.items():
         table = F.array(*[F.lit(s) for s in SYLLABLES[written_in]])
-        syllables = [F.get(table, number(F.lit(3 * i)) % len(SYLLABLES[written_in])) for i in range(4)]
-        name = F.when((script == written_in) & (kind == gender), F.concat(*syllables, F.lit(ending))).otherwise(name)
+        syllables = [F.get(table, number(F.lit(3 * i)) % len(SYLLABLES[written_in])) for i in range(16)]
+        drawn_name = F.concat(F.array_join(F.slice(F.array(*syllables), F.lit(1), 4 + growth), ""), F.lit(ending))
+        name = F.when((script == written_in) & (kind == gender), drawn_name).otherwise(name)
     return (
         F.when(kind == "email", email)
         .when(kind == "address", address)
         .when(kind == "address6", address6)
         .when(kind.isin("phone", "card"), numeric)
-        .when(kind == "secret", drawn(digits + "abcdef"))
+        .when(kind == "secret", F.concat(drawn(digits + "abcdef"), more(digits + "abcdef")))
         .otherwise(name)
     )
 
@@ -241,7 +279,7 @@ def _cased(written: Column, new: Column) -> Column:
     """``new`` in the letter case of ``written``."""
     return (
         F.when((written == F.upper(written)) & (written != F.lower(written)), F.upper(new))
-        .when(written.rlike(r"^\p{Lu}\p{Ll}+$"), F.initcap(new))
+        .when(written.rlike(r"^\p{Lu}[\p{L}\p{M}]*$"), F.initcap(new))
         .otherwise(new)
     )
 
@@ -262,21 +300,20 @@ def _rewritten(entity: Column, parts: Column) -> Column:
                     (s["digits"] + 1).alias("digits"),
                 ),
             ).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["digits"].alias("digits"))),
-            lambda s: s["text"],
+            # A longer surrogate ends with the digits left.
+            lambda s: F.concat(s["text"], F.substring(new, s["digits"] + 1, F.length(new))),
         )
 
+    def renamed(piece: Column) -> Column:
+        own = F.get(F.filter(parts, lambda p: p["written"] == piece), F.lit(0))
+        return F.coalesce(_cased(piece, own["surrogate"]), piece)
+
     whole = parts[0]
     numeric = whole["surrogate"].rlike("^[0-9]+$") & (F.size(parts) == 1)
-    named = entity.rlike(rf"^(?:{MALE}|{FEMALE})\.? ")
+    titles = "|".join(t for known in TITLES.values() for title in known for t in (title, title.upper()))
+    name = F.array_join(F.transform(F.split(_name(entity), WORD_EDGE, -1), renamed), "")
     return (
-        F.when(
-            named,
-            F.concat_ws(
-                " ",
-                F.substring_index(entity, " ", 1),
-                F.transform(parts, lambda p: _cased(p["written"], p["surrogate"])),
-            ),
-        )
+        F.when(entity.rlike(rf"^(?:{titles})\.? "), F.concat(F.regexp_extract(entity, "^[^ ]+ ", 0), name))
         .when(numeric, refilled(whole["written"], whole["surrogate"]))
         .when(
             entity.contains("::"),

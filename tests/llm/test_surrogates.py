@@ -88,3 +88,23 @@ def test_surrogates_that_meet_are_drawn_again(spark, monkeypatch):
     originals = {f"s{i}" for i in range(30)}
     assert len({r.surrogate for r in rows}) == len(rows) == 30
     assert not {r.surrogate for r in rows} & originals
+
+
+def test_whole_names_are_replaced(spark):
+    # Made-up people, as texts write them.
+    names = ["Mr. McDonald", "Mr. Jean-Luc Picard", "Mr. Juan Carlos Ortega", "MR. SMITH", "Dr. Anna Berg", "Mrs. A. Stone", "Mr. O'Brien"]
+    texts = [(i, f"{name} came. {name.split()[-1]} left.") for i, name in enumerate(names)]
+    found = replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    for name, row in zip(names, found):
+        kept = set(re.findall(r"\w{2,}", name)[1:]) & set(re.findall(r"\w+", row.text))
+        assert not kept or name == "Mrs. A. Stone", row.text
+        assert row.text.startswith(name.split()[0]) and row.text.endswith(" left.")
+        assert re.findall(r"(\S+) came\. (\S+) left", row.text)[0][0] == row.text.split()[-2]
+
+
+def test_surrogates_grow_when_short_ones_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    known = [("email", f"{a}@{b}.com") for a in letters for b in letters]
+    found = distinct_surrogates(spark.createDataFrame(known, "kind string, plain string"), "key").collect()
+    new = {r.surrogate for r in found}
+    assert len(new) == 676 and not new & {plain for _, plain in known}
