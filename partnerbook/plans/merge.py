@@ -1,65 +1,57 @@
 """Upserting deliveries into current order tables, batch by batch.
 
-The store keeps delivered rows in a batch log. A batch writes its own rows and nothing
-else; the current header and item tables are merged from the log when they are read,
-with the rules of the batch job, so both change in the same instant and a late, older
-delivery never replaces a newer one. ``compact`` drops superseded deliveries, so that
-reads stay proportional to the current orders.
+The store keeps delivered rows by batch. A batch writes its own rows and nothing else; the
+current header and item tables are merged when they are read, with the rules of the batch
+job, so both change in the same instant and a late, older delivery never replaces a newer
+one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from partnerbook.operators.current import LatestDelivery, latest_of_tagged, tagged_rows
-from partnerbook.plans.batch_log import BATCH, BatchLog, Commit
+from partnerbook.plans.batch_table import BATCH, BatchTable
+
+PART = "part"
 
 
 class OrderStore:
-    """Current headers and items of all orders, from the deliveries under one folder."""
+    """Current headers and items of all orders, from the deliveries under one folder.
+
+    Orders are dealt to ``parts`` by a hash, so that what a batch changed is found by
+    reading only the parts that hold its orders.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, header_schema: StructType, item_schema: StructType):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, header_schema: StructType, item_schema: StructType, parts: int = 16):
+        self.parts = parts
         empty = tagged_rows(spark.createDataFrame([], header_schema), spark.createDataFrame([], item_schema))
-        self.log = BatchLog(spark, root, empty.schema)
+        self.deliveries = BatchTable(spark, root, StructType([*empty.schema.fields, StructField(PART, IntegerType())]), (PART,))
+
+    def parted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.pmod(F.xxhash64("order_id"), F.lit(self.parts)).cast("int"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """Upsert one batch of tagged landing rows; a batch applied before changes nothing."""
-        self.log.add(rows, batch)
+        """Upsert one batch of tagged landing rows; applying it again changes nothing."""
+        self.deliveries.add(self.parted(rows), batch)
 
     def current_headers(self) -> DataFrame:
-        return latest_of_tagged(self.log.read()).current_headers()
+        return latest_of_tagged(self.deliveries.read().drop(PART)).current_headers()
 
     def current_items(self) -> DataFrame:
-        return latest_of_tagged(self.log.read()).current_items()
+        return latest_of_tagged(self.deliveries.read().drop(PART)).current_items()
 
     def around(self, batch: str) -> tuple[LatestDelivery, LatestDelivery]:
-        """The orders that a batch touched, as they were before it and after it.
-
-        Both come from recorded batches, so a replay finds the same rows.
-        """
-        orders = self.log.read_batch(batch).select("order_id").distinct()
-        before, after = self.log.read(before=batch), self.log.read(until=batch)
-        return (
-            latest_of_tagged(before.join(orders, "order_id", "left_semi")),
-            latest_of_tagged(after.join(orders, "order_id", "left_semi")),
-        )
-
-    def compact(self) -> None:
-        """Replace all batches so far by the rows that can still matter, exact repeats once.
-
-        These are each order's latest header rows and the item rows at least as new (the
-        headers of newer ones may still arrive). Call it between batches.
-        """
-        last = self.log.last()
-        if last is None:
-            return
-        headers_at = F.max(F.when(F.col("kind") == "h", F.col("received_at"))).over(Window.partitionBy("order_id"))
-        rows = self.log.read().withColumn("headers_at", headers_at)
-        current = rows.where("headers_at IS NULL OR received_at >= headers_at").drop("headers_at")
-        self.log.add(current.dropDuplicates(), last, whole=True)
+        """The orders that a batch touched, as they were before it and after it."""
+        touched = self.deliveries.read_batch(batch).select("order_id", PART).distinct()
+        parts = [r[0] for r in touched.select(PART).distinct().collect()]
+
+        def latest(rows: DataFrame) -> LatestDelivery:
+            return latest_of_tagged(rows.where(F.col(PART).isin(parts)).drop(PART).join(touched, "order_id", "left_semi"))
+
+        return latest(self.deliveries.read(before=batch)), latest(self.deliveries.read(until=batch))
 
 
 def merge_daily_batches(
@@ -69,21 +61,22 @@ def merge_daily_batches(
     root: str,
     stop_after: int | None = None,
 ) -> OrderStore:
-    """Apply the landing rows day by day (by received day) to an order store under ``root``.
+    """Apply the landing rows to an order store under ``root``, a batch for each received day.
 
-    All days not applied yet are written in one job and then committed one by one in day
-    order, so a backlog costs one pass over its rows. A rerun goes on after the last
-    committed day. ``stop_after`` ends the run after that many commits, as a stop would.
+    Days whose rows the store does not hold yet, or not all of them, are written in one job;
+    the others stay as they are. So a rerun after a stop goes on with the missing days, and
+    rows that land late for an earlier day are taken in. ``stop_after`` ends the run after
+    that many days, as a stop would.
     """
-    store = OrderStore(spark, root, order_headers.schema, order_items.schema)
+    store = OrderStore(spark, root, order_headers.schema, order_items.schema, parts=1)
     day = F.date_format("received_at", "yyyy-MM-dd")
-    rows = tagged_rows(order_headers, order_items).withColumn(BATCH, day).where(F.col(BATCH).isNotNull())
-    done = store.log.last()
-    if done is not None:
-        rows = rows.where(F.to_date("received_at") > F.lit(done).cast("date"))
-    days = sorted(r[0] for r in rows.select(BATCH).distinct().collect())
+    rows = store.parted(tagged_rows(order_headers, order_items)).withColumn(BATCH, day).where(F.col(BATCH).isNotNull())
+
+    def content(df: DataFrame) -> DataFrame:
+        return df.groupBy(BATCH).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*store.deliveries.schema.names)).alias("rows"))
+
+    missing = content(rows).exceptAll(content(store.deliveries.read(with_batch=True)))
+    days = sorted(r[0] for r in missing.select(BATCH).collect())[:stop_after]
     if days:
-        folder = store.log.stage(rows)
-        for pending in days[:stop_after]:
-            store.log.record(Commit(pending, False, folder))
+        store.deliveries.add_many(rows.where(F.col(BATCH).isin(days)))
     return store

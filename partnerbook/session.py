@@ -62,15 +62,3 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files in ``folder``; none if it does not exist."""
     p, fs = _filesystem(spark, folder)
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which exists at once or not at all."""
-    p, fs = _filesystem(spark, path)
-    fs.create(p, True).close()
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created earlier in the same run."""
-    p, fs = _filesystem(spark, path)
-    fs.delete(p, True)

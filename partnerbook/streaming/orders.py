@@ -5,8 +5,8 @@ of tagged rows so that each micro-batch is applied to the order store as a whole
 Follow-ups then add what the batch changed in results derived from the orders: they
 compare the batch's own orders before and after it, and add up the differences.
 
-Every table is a batch log keyed by the micro-batch, so a replay after a stop finishes
-what is missing and repeats nothing. The store, the results and the stream's checkpoint
+Every table has a partition for each micro-batch, so a replay after a stop overwrites what
+it had written and repeats nothing. The store, the results and the stream's checkpoint
 belong together: a new checkpoint needs new folders for all of them.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from partnerbook.chain import CommissionChain
 from partnerbook.operators.curation import partner_monthly_commission
 from partnerbook.operators.current import LatestDelivery, tagged_rows
-from partnerbook.plans.batch_log import BatchLog, summed_changes
+from partnerbook.plans.batch_table import BatchTable, summed_changes
 from partnerbook.plans.merge import OrderStore
 from partnerbook.sources import Landing
 
@@ -50,14 +50,14 @@ def start_current_orders(
     return writer.start()
 
 
-def _log(spark: SparkSession, folder: str, schema: str) -> BatchLog:
-    return BatchLog(spark, folder, StructType.fromDDL(schema))
+def _table(spark: SparkSession, folder: str, schema: str) -> BatchTable:
+    return BatchTable(spark, folder, StructType.fromDDL(schema))
 
 
-def daily_sales_log(spark: SparkSession, folder: str) -> BatchLog:
+def daily_sales_table(spark: SparkSession, folder: str) -> BatchTable:
     """Changes of each partner's daily sales."""
     schema = "partner_id bigint, order_day date, orders bigint, header_rows bigint, amount decimal(38,2)"
-    return _log(spark, folder, schema)
+    return _table(spark, folder, schema)
 
 
 def daily_sales(current_headers: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def daily_sales(current_headers: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_follow_up(sales: BatchLog) -> FollowUp:
+def daily_sales_follow_up(sales: BatchTable) -> FollowUp:
     """Keep daily sales; late rows and corrections count on their own day."""
 
     def follow_up(store: OrderStore, batch: str) -> None:
@@ -79,7 +79,7 @@ def daily_sales_follow_up(sales: BatchLog) -> FollowUp:
     return follow_up
 
 
-def read_daily_sales(sales: BatchLog) -> DataFrame:
+def read_daily_sales(sales: BatchTable) -> DataFrame:
     """Daily sales after all batches so far."""
     totals = sales.read().groupBy("partner_id", "order_day").agg(
         F.sum("orders").alias("orders"),
@@ -89,13 +89,13 @@ def read_daily_sales(sales: BatchLog) -> DataFrame:
     return totals.where("header_rows > 0")
 
 
-def commission_log(spark: SparkSession, folder: str) -> BatchLog:
+def commission_table(spark: SparkSession, folder: str) -> BatchTable:
     """Changes of each partner's exact monthly commission."""
     schema = "partner_id bigint, order_day date, commission decimal(38,6), lines bigint, charged bigint"
-    return _log(spark, folder, schema)
+    return _table(spark, folder, schema)
 
 
-def monthly_commission_follow_up(commission: BatchLog, dimensions: Landing) -> FollowUp:
+def monthly_commission_follow_up(commission: BatchTable, dimensions: Landing) -> FollowUp:
     """Keep the exact commission per partner and month (kept as the month's first day).
 
     Commission is taken at the rates in ``dimensions`` when the batch is applied; build the
@@ -117,7 +117,7 @@ def monthly_commission_follow_up(commission: BatchLog, dimensions: Landing) -> F
     return follow_up
 
 
-def read_report(commission: BatchLog) -> DataFrame:
+def read_report(commission: BatchTable) -> DataFrame:
     """The monthly report after all batches so far, each bonus from the month's whole sum."""
     totals = commission.read().groupBy("partner_id", "order_day").agg(
         F.sum("lines").alias("lines"),
@@ -126,9 +126,9 @@ def read_report(commission: BatchLog) -> DataFrame:
     return partner_monthly_commission(totals.where("lines > 0"))
 
 
-def alerts_log(spark: SparkSession, folder: str) -> BatchLog:
+def alerts_table(spark: SparkSession, folder: str) -> BatchTable:
     """Alerts as they stand after each batch."""
-    return _log(spark, folder, "partner_id bigint, idle_from date, idle_until date, idle_days int")
+    return _table(spark, folder, "partner_id bigint, idle_from date, idle_until date, idle_days int")
 
 
 def idle_alerts(sale_days: DataFrame, gap_days: int) -> DataFrame:
@@ -149,7 +149,7 @@ def idle_alerts(sale_days: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def idle_alerts_follow_up(sales: BatchLog, alerts: BatchLog, gap_days: int = 30) -> FollowUp:
+def idle_alerts_follow_up(sales: BatchTable, alerts: BatchTable, gap_days: int = 30) -> FollowUp:
     """Keep the alerts of partners whose sales resume after a gap of ``gap_days`` or more.
 
     They follow from the daily sales, which are kept in ``sales``: one row per partner and
@@ -159,6 +159,6 @@ def idle_alerts_follow_up(sales: BatchLog, alerts: BatchLog, gap_days: int = 30)
 
     def follow_up(store: OrderStore, batch: str) -> None:
         keep_sales(store, batch)
-        alerts.add(idle_alerts(read_daily_sales(sales), gap_days), batch, whole=True)
+        alerts.add(idle_alerts(read_daily_sales(sales), gap_days), batch)
 
     return follow_up

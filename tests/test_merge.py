@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from partnerbook.chain import CommissionChain
 from partnerbook.operators.current import tagged_rows
@@ -19,21 +21,17 @@ def same(got, want) -> bool:
     return sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-def test_each_day_is_committed_and_a_stopped_run_resumes(spark, sf_small):
+def test_a_stopped_run_resumes_and_late_rows_are_taken_in(spark, sf_small):
     lt = Landing(spark, sf_small)
+    late = F.col("order_id") % 500 == 0
     root = run_folder(spark, "t-merge")
-    first = merge_daily_batches(spark, lt.order_headers, lt.order_items, root, stop_after=300).log.commits()
+    first = merge_daily_batches(spark, lt.order_headers.where(~late), lt.order_items.where(~late), root, stop_after=300)
+    assert len(first.deliveries.batches()) == 300
+    merge_daily_batches(spark, lt.order_headers.where(~late), lt.order_items.where(~late), root)
     store = merge_daily_batches(spark, lt.order_headers, lt.order_items, root)
-    days = [c.batch for c in store.log.commits()]
-    received = lt.order_headers.select("received_at").union(lt.order_items.select("received_at"))
-    assert len(first) == 300 and store.log.commits()[:300] == first
-    assert days == sorted({r[0].date().isoformat() for r in received.collect()})
     chain = CommissionChain(lt)
     assert same(store.current_headers(), chain.current_headers)
     assert same(store.current_items(), chain.current_items)
-    store.compact()
-    assert same(store.current_headers(), chain.current_headers)
-    assert same(store.current_items(), chain.current_items)
 
 
 def delivery(spark, received, header, item):
@@ -70,9 +68,9 @@ class Stopped(Exception):
 def test_results_of_replayed_batches_equal_the_batch_job(spark, batches, stop, monkeypatch):
     store = OrderStore(spark, run_folder(spark, "t-store"), batches[0][0].schema, batches[0][1].schema)
     dimensions = seven_orders(spark)
-    sales, idle_sales = (so.daily_sales_log(spark, run_folder(spark, "t-sales")) for _ in range(2))
-    commission = so.commission_log(spark, run_folder(spark, "t-commission"))
-    alerts = so.alerts_log(spark, run_folder(spark, "t-alerts"))
+    sales, idle_sales = (so.daily_sales_table(spark, run_folder(spark, "t-sales")) for _ in range(2))
+    commission = so.commission_table(spark, run_folder(spark, "t-commission"))
+    alerts = so.alerts_table(spark, run_folder(spark, "t-alerts"))
     follow_ups = (
         so.daily_sales_follow_up(sales),
         so.monthly_commission_follow_up(commission, dimensions),
@@ -88,11 +86,11 @@ def test_results_of_replayed_batches_equal_the_batch_job(spark, batches, stop, m
             store.apply(rows, batch)
         else:
             with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(type(store.log), "record", lost)
+                patch.setattr(DataFrameWriter, "parquet", lost)
                 store.apply(rows, batch)
             store.apply(rows, batch)
             with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(type(store.log), "record", lost)
+                patch.setattr(DataFrameWriter, "parquet", lost)
                 follow_ups[0](store, batch)
         for _ in range(2):
             store.apply(rows, batch)
@@ -110,4 +108,4 @@ def test_results_of_replayed_batches_equal_the_batch_job(spark, batches, stop, m
         (1, dt.date(2021, 6, 2), 1, 1, D("300000.00")),
         (1, dt.date(2021, 8, 2), 1, 1, D("10.00")),
     ]
-    assert list(map(tuple, alerts.read().collect())) == [(1, dt.date(2021, 6, 2), dt.date(2021, 8, 2), 61)]
+    assert list(map(tuple, alerts.read_latest().collect())) == [(1, dt.date(2021, 6, 2), dt.date(2021, 8, 2), 61)]
