@@ -33,6 +33,11 @@ LATEST = 20.0
 BANDS, BAND_REGISTERS = 36, 7
 #: A pair is given up if its best similarity is e^18 times likelier than any one asked for.
 LOG_ODDS = 18.0
+#: Sets that each set is first compared with in full.
+NEAREST = 4
+#: Where more sets than this meet, their full sets are looked at before any are paired. Shingles
+#: that no more sets than this have are rare.
+CROWD = 64
 #: Shingles whose arrivals are drawn at a time.
 PORTION = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -153,8 +158,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words, null ones too, are linked with nothing. Repeated rows give
     repeated rows. An empty table gives no rows.
 
-    Equal sets count as one. In each crowded place all others are first compared with one
-    set only; then sets that are still apart from the largest group there are compared
+    Equal sets count as one. In each place where sets meet, all others are first compared
+    with one only; then sets that are still apart from the largest group there are compared
     with all that they met, so no link between groups is lost and members of one group
     are not compared with each other.
     """
@@ -169,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     places = _places(nodes)
     links = stored(_confirmed(_nearest(_stars(places), nodes), nodes, docs), "links")
     roots = connected_components(links)
-    rest = _confirmed(_likely(_apart(places, roots), nodes), nodes, docs)
+    rest = _confirmed(_likely(_apart(places, roots, nodes, docs), nodes), nodes, docs)
     roots = connected_components(links.union(rest))
     ids = known.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     rooted = ids.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
@@ -184,37 +189,66 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _places(nodes: DataFrame) -> DataFrame:
-    """(place, node, n): where each set meets others, for every band of registers."""
+    """(place, crowd, node, n, weight): where each set meets others, for every band of registers.
+
+    ``crowd`` is the number of sets there, ``weight`` how many a set meets in all places.
+    """
     width = 2 * BAND_REGISTERS
     bands = [F.xxhash64(F.lit(i), F.substring("registers", 1 + i * width, width)) for i in range(BANDS)]
     places = nodes.select("node", "n", F.explode(F.array(*bands)).alias("place"))
-    met = places.groupBy("place").count().where("count > 1").select("place")
-    return stored(places.join(met, "place"), "places")
+    met = places.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    places = stored(places.join(met, "place"), "places")
+    return places.join(places.groupBy("node").agg(F.sum("crowd").alias("weight")), "node")
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    """Whether sets of these sizes can be similar enough."""
+def _can_match(shared: str, other_shared: str, n: str, m: str) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` are similar enough if they have all in common that they share with any."""
     part, whole = SIMILARITY.numerator, SIMILARITY.denominator
-    return F.least(a, b) * whole >= F.greatest(a, b) * part
+    return F.least(shared, other_shared) * (part + whole) >= (F.col(n) + F.col(m)) * part
 
 
 def _stars(places: DataFrame) -> DataFrame:
-    """(a, b): each set with one set, drawn at random, of every place where it is."""
-    drawn = F.min(F.struct(F.xxhash64("node", "place").alias("order"), F.col("node").alias("b"), F.col("n").alias("m")))
-    centres = places.groupBy("place").agg(drawn.alias("centre")).select("place", "centre.b", "centre.m")
-    pairs = places.join(centres, "place").where((F.col("node") != F.col("b")) & _similar_sizes("n", "m"))
+    """(a, b): each set with the one that meets most others, in every place where it is.
+
+    Of the copies of a text, the text itself is the likeliest to be that one.
+    """
+    first = F.max(F.struct("weight", F.col("node").alias("b"), F.col("n").alias("m")))
+    centres = places.groupBy("place").agg(first.alias("centre")).select("place", "centre.b", "centre.m")
+    pairs = places.join(centres, "place").where((F.col("node") != F.col("b")) & _can_match("n", "m", "n", "m"))
     return pairs.select(F.col("node").alias("a"), "b").distinct()
 
 
-def _apart(places: DataFrame, roots: DataFrame) -> DataFrame:
-    """(a, b): sets that met but are in different groups, each outside a place's largest one with all others."""
-    placed = places.join(roots, "node", "left").select("place", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("place").agg(F.mode("root", True).alias("main"), F.min("root").alias("r"), F.max("root").alias("s"))
-    mixed = mixed.where("r != s").select("place", "main")
-    placed = stored(placed.join(mixed, "place"), "mixed")
-    few = placed.where("root != main").select("place", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    pairs = placed.join(few, "place").where((F.col("root") != F.col("other")) & _similar_sizes("n", "m"))
-    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+def _apart(places: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): sets that met but are in different groups, each outside a place's largest one with all others.
+
+    In crowded places, sets that share a shingle which few sets have are paired by it. All
+    others have only frequent shingles in common, which limits how similar they can be. That
+    settles heavily changed copies without comparing each with all.
+    """
+    placed = places.join(roots, "node", "left").select("place", "crowd", "node", "n", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("place").agg(
+        F.mode("root", True).alias("main"), F.min("root").alias("r"), F.max("root").alias("s"), F.min("n").alias("least_n")
+    )
+    placed = stored(placed.join(mixed.where("r != s").select("place", "main", "least_n"), "place"), "mixed")
+    crowded = placed.where(F.col("crowd") > CROWD).select("node").distinct()
+    rare, pairs = _rare_shingles(stored(_full_sets(crowded, nodes, docs), "crowded"))
+    placed = placed.join(rare, "node", "left").withColumn("shared", F.col("n") - F.coalesce("rare", F.lit(0)))
+    placed = placed.where(_can_match("shared", "shared", "n", "least_n"))
+    few = placed.where("root != main").select(
+        "place", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("shared").alias("other_shared")
+    )
+    met = placed.join(few, "place").where((F.col("root") != F.col("other")) & _can_match("shared", "other_shared", "n", "m"))
+    return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).union(pairs).distinct()
+
+
+def _rare_shingles(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, rare): how many shingles of a set few others have; and (a, b): the sets that share such a shingle."""
+    shingles = sets.select(F.col("of").alias("node"), "n", F.explode("shingles").alias("shingle"))
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= CROWD)
+    rare = shingles.join(few, "shingle")
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("m"))
+    pairs = rare.where("sets > 1").join(other, "shingle").where((F.col("node") < F.col("b")) & _can_match("n", "m", "n", "m"))
+    return rare.groupBy("node").agg(F.count("*").alias("rare")), pairs.select(F.col("node").alias("a"), "b").distinct()
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -225,15 +259,15 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _nearest(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Of each set's likely pairs the one with the most similar set."""
-    return _likely(pairs, nodes).groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b"))
+    """Of each set's likely pairs (one for each band at most) those with the most similar sets."""
+    near = F.sort_array(F.collect_list(F.struct("near", "b")), asc=False)
+    likely = _likely(pairs, nodes).groupBy("a").agg(F.slice(near, 1, NEAREST).alias("near"))
+    return likely.select("a", F.explode("near.b").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b): the pairs whose full sets are similar enough."""
-    pairs = stored(pairs.select("a", "b"), "candidates")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    rows = nodes.join(wanted, "node").select(F.col("node").alias("of"), "row.text_key", F.col("row.doc_id").alias("row_id"))
+def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(of, n, shingles): the shingles of the ``wanted`` sets, made anew from one text of each."""
+    rows = nodes.join(wanted, "node").select(F.col("node").alias("of"), "n", "row.text_key", F.col("row.doc_id").alias("row_id"))
 
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
@@ -241,7 +275,13 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = texts.join(rows, (texts["text_key"] == rows["text_key"]) & texts["doc_id"].eqNullSafe(rows["row_id"]))
-    sets = texts.select("of", full_set(F.col("text").cast("binary")).alias("shingles")).dropDuplicates(["of"])
+    return texts.select("of", "n", full_set(F.col("text").cast("binary")).alias("shingles")).dropDuplicates(["of"])
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): the pairs whose full sets are similar enough."""
+    pairs = stored(pairs.select("a", "b"), "candidates")
+    sets = _full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), nodes, docs)
     own = sets.select(F.col("of").alias("a"), F.col("shingles").alias("own"))
     other = sets.select(F.col("of").alias("b"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("own", "other"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
+from partnerbook.llm import setsketch
 from partnerbook.llm.setsketch import REGISTERS, near_duplicates, shingle_set, similarity, sketch
 
 
@@ -33,7 +35,9 @@ def _groups(rows: list[tuple]) -> dict:
     return {i: top(i) for i in sets}
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [64, 1])
+def test_groups_match_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(setsketch, "CROWD", crowd)
     draw = random.Random(4)
     # Made-up texts: copies with some words changed, about as similar as asked for, and odd rows.
     base = [[f"w{draw.randrange(5000)}" for _ in range(400)] for _ in range(6)]
