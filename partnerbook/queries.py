@@ -21,11 +21,13 @@ from partnerbook.operators import attribution as at
 from partnerbook.operators import baskets as bk
 from partnerbook.operators import dimensions as dm
 from partnerbook.operators import metrics as mt
+from partnerbook.operators import partner_reports as pr
 from partnerbook.operators import quality as qa
 from partnerbook.operators import reports as rp
 from partnerbook.operators import scoring as sc
 from partnerbook.operators.billing import HISTORY_COLUMNS, LEDGER_COLUMNS, commission_changes
 from partnerbook.operators.current import invalid_rows
+from partnerbook.operators.curation import partner_monthly_commission as monthly_report
 from partnerbook.operators.curation import with_order_month
 from partnerbook.operators.quality import ValidationFailed
 from partnerbook.plans import billing as bl
@@ -370,6 +372,39 @@ def partner_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.partner_statement(_chain(spark, source_dir).commission)
 
 
+def partner_analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each partner keeps customers, beside the marketplace, written to a folder per partner."""
+    c = _chain(spark, source_dir)
+    figures = pr.loyalty_figures(c.current_headers, dm.customer_gold_status(c.landing.customers))
+    figures = _written(_zones(spark, "loyalty"), figures, "loyalty_figures")
+    return rf.export_partner_reports(pr.beside_the_market(figures), run_folder(spark, "partner-reports"))
+
+
+def performance_commission_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission by partners' sales instead of categories, over the written commission rows."""
+    commission = order_commission(spark, source_dir)
+    return pr.performance_commission_plan(mt.commission_share(commission, monthly_report(commission)))
+
+
+def partner_acquisition_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partners by the customers they brought and the commission these yield, there and elsewhere."""
+    c = _chain(spark, source_dir)
+    return pr.partner_acquisition_value(c.current_headers, c.commission_rows)
+
+
+def partner_catalogue_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that partners lack and customers soon buy again, over the written purchase days."""
+    columns = ("partner_id", "product_id", "subcategory_id", "customer_id", "order_day")
+    days = _chain(spark, source_dir).normalized.select(*columns).distinct()
+    days = _written(_zones(spark, "catalogue"), days, "purchase_days")
+    return pr.partner_catalogue_proposals(days, mt.repurchase_interval(days, "product_id"))
+
+
+def partner_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that each partner will get in the next six months, beside what came true."""
+    return pr.partner_sales_forecast(_chain(spark, source_dir).current_headers)
+
+
 # Approximate aggregates, sampling and scores -----------------------------------------------------
 
 
