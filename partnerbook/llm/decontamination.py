@@ -22,8 +22,9 @@ from partnerbook.llm.components import stored
 from partnerbook.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 10
-#: Benchmark items held in memory at a time; more are searched in further passes.
-ITEMS_PER_PASS = 50_000
+#: Bytes of item text whose windows are held in memory at a time, about; more are searched
+#: in further passes. An item has fewer windows than bytes.
+ITEM_BYTES_PER_PASS = 4 << 20
 #: Bytes of text that one index covers, about; a longer document has an index of its own.
 SHARD_BYTES = 8 << 20
 
@@ -151,10 +152,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text, sorted). An item with fewer words than a window is one window; an item without
     words is never found, nor is anything in a null or empty text. Items without an id
     count as hits but are not listed; an id that items share is listed once. A column
-    named ``found`` is replaced. Items are held in memory a bounded part at a time, so
-    there may be any number of them.
+    named ``found`` is replaced. Items are held in memory a part at a time, bounded by
+    their text, so there may be any number of them.
     """
-    passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(1, -(-size // ITEM_BYTES_PER_PASS))
     part = F.pmod(F.xxhash64("text"), F.lit(passes))
     text = F.col("text").cast("binary")
     marked = docs.select(*[name for name in docs.columns if name != "found"])

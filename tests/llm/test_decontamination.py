@@ -44,9 +44,9 @@ def test_index_finds_and_locates_all_occurrences():
         assert sorted(index.locate(np.arange(a, b)).tolist()) == places
 
 
-@pytest.mark.parametrize("items_per_pass", [50_000, 4])
-def test_matches_a_plain_scan(spark, monkeypatch, items_per_pass):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
+@pytest.mark.parametrize("bytes_per_pass", [1 << 22, 150])
+def test_matches_a_plain_scan(spark, monkeypatch, bytes_per_pass):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", bytes_per_pass)
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 4000)
     draw = random.Random(4)
     # Made-up words, few enough that windows repeat by chance.
