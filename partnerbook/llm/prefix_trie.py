@@ -203,12 +203,12 @@ def _conversations(turns: DataFrame, conversations: DataFrame | None) -> DataFra
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     hashed = F.unhex(F.md5(F.concat_ws("|", F.length(role).cast("string"), role, text)))
     said = F.struct("turn", hashed.alias("hash"), F.char_length(text).alias("chars"))
-    told = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("told"))
-    told = told.select("conv_id", F.col("told.hash").alias("turns"), F.col("told.chars").alias("chars"))
+    told = turns.select("conv_id", said.alias("said"))
     if conversations is not None:
-        none = lambda kind: F.array().cast(f"array<{kind}>")
-        silent = conversations.select("conv_id").where("conv_id IS NOT NULL").distinct().join(told, "conv_id", "left_anti")
-        told = told.union(silent.select("conv_id", none("binary"), none("int")))
+        # One grouping serves both: collecting leaves out the missing turns of these rows.
+        told = told.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+    told = told.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("told"))
+    told = told.select("conv_id", F.col("told.hash").alias("turns"), F.col("told.chars").alias("chars"))
 
     @F.pandas_udf("binary")
     def ending(batch: pd.Series) -> pd.Series:
