@@ -57,8 +57,10 @@ def commission_changes(landing: Landing) -> DataFrame:
     seen = runs.where("run_to IS NULL OR run_from < run_to").drop("valid_from", "valid_to")
     attributed = attribute_within_orders(judged(seen, "order_id", "run_from"), "run_from", "run_to")
     rates = landing.categories.select("category_id", "partner_rate")
+    products = product_chain(landing.products, landing.subcategories, landing.categories)
     rows = (
-        attributed.join(product_chain(landing.products, landing.subcategories, landing.categories), "product_id")
+        # A hash join neither sorts nor holds the rows of the busiest product.
+        attributed.join(products.hint("shuffle_hash"), "product_id")
         .join(geography_chain(landing.branches, landing.cities, landing.states), "branch_id")
         .join(rates, "category_id")
     )

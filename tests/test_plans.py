@@ -1,5 +1,7 @@
 """Physical plans: built-in operators only, pruned scans, no cartesian products."""
 
+import pytest
+
 from partnerbook import queries as Q
 from partnerbook.chain import CommissionChain
 from partnerbook.plans import loading as ld
@@ -39,6 +41,18 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     assert plan.count("WindowGroupLimit") == 2
 
 
+@pytest.mark.parametrize("query", [Q.key_collision_audit, Q.repurchase_interval_by_product, Q.commission_billing_detail])
+def test_rows_of_the_busiest_product_are_not_sorted_together(spark, sf_small, query):
+    # As with tables that are too large to be sent to every executor.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(query(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin [product_id" in plan
+    assert "SortMergeJoin [product_id" not in plan
+
+
 def test_refresh_reads_only_the_months_header_partitions(spark, sf_small):
     warehouse = Q.new_warehouse(spark, "t-pruned")
     warehouse.create_zones()
