@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ from partnerbook.functions import month_label
 
 
 def approx_distinct_customers(current_headers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per partner and month."""
+    """HyperLogLog estimate of distinct buying customers per partner and month.
+
+    Most partners have few customers in a month. Their sketches hold just these customers,
+    so the many small groups take no more room than their rows.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return current_headers.groupBy("partner_id", month_label("order_day").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", min(max(registers, 4), 21))).alias("customers")
     )
 
 

@@ -19,6 +19,12 @@ def test_distinct_customer_estimates_are_close(spark, sf_medium):
     assert all(abs(r.customers - r.exact) <= max(1, 0.05 * r.exact) for r in both)
 
 
+def test_months_with_few_customers_keep_no_registers(spark, sf_small):
+    plan = Q.approx_distinct_customers(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg(" in plan
+    assert "MS[0]" not in plan
+
+
 def test_quantiles_within_rank_error(spark, sf_small):
     approx = {(r.category_id, r.month): r for r in Q.approx_order_value_quantiles(spark, sf_small).collect()}
     values = (
