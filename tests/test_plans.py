@@ -21,6 +21,12 @@ def test_core_chain_has_no_python_and_no_cartesian(spark, sf_small):
         assert bad not in plan
 
 
+def test_orders_are_searched_for_subsets_in_batches(spark, sf_small):
+    plan = _plan(Q.multi_item_header_matching(spark, sf_small))
+    assert "ArrowEvalPython" in plan
+    assert "InPandas" not in plan
+
+
 def test_current_orders_shuffle_once_per_pass(spark, sf_small):
     plan = _plan(CommissionChain(Landing(spark, sf_small)).current_headers)
     assert plan.count("Exchange hashpartitioning(order_id") == 1

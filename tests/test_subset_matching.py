@@ -4,7 +4,7 @@ import itertools
 import random
 from decimal import Decimal as D
 
-from partnerbook.operators.attribution import _unique_subset, multi_item_header_matching
+from partnerbook.operators.attribution import _subset_claims, _unique_subset, multi_item_header_matching
 from tests.fixtures import HEADER_SCHEMA, ITEM_SCHEMA
 
 
@@ -69,3 +69,9 @@ def test_unattributed_value_adds_up(spark, sf_small):
     assert got[0] <= unmatched and got[0] >= unmatched - claimed
     cov = Q.attribution_coverage(spark, sf_small).agg(F.sum("untrackable_headers")).first()[0]
     assert got[1] == cov
+
+
+def test_items_claimed_by_two_headers_go_to_neither():
+    assert sorted(_subset_claims([30, 7], [10, 20, 3, 4])) == [(0, 0), (0, 1), (1, 2), (1, 3)]
+    assert _subset_claims([30, 23], [10, 20, 3]) == []
+    assert _subset_claims([5], [5, 8]) == []
