@@ -193,7 +193,8 @@ def order_commission_as_written(spark: SparkSession, source_dir: str) -> DataFra
 
 def partner_commission_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report of the original profile, written by its month label."""
-    report = aw.partner_commission_as_written(_chain(spark, source_dir).commission_as_written)
+    c = _chain(spark, source_dir)
+    report = aw.partner_commission_as_written(c.commission_as_written, c.landing.tasks)
     return _written(_zones(spark, "as-written"), report, rf.AS_WRITTEN_TABLES[2], "month_label")
 
 
@@ -203,7 +204,8 @@ def commission_profile_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_collision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aw.key_collision_audit(_chain(spark, source_dir).normalized_as_written)
+    c = _chain(spark, source_dir)
+    return aw.key_collision_audit(c.normalized_as_written, c.landing.tasks)
 
 
 # Data quality ---------------------------------------------------------------------------

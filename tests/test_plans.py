@@ -1,5 +1,7 @@
 """Physical plans: built-in operators only, pruned scans, no cartesian products."""
 
+import re
+
 import pytest
 
 from partnerbook import queries as Q
@@ -59,6 +61,18 @@ def test_rows_of_the_busiest_product_are_not_sorted_together(spark, sf_small, qu
     assert "SortMergeJoin [product_id" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [Q.attributed_items_as_written, Q.key_collision_audit, Q.commission_profile_gap, Q.commission_by_state],
+)
+def test_larger_tables_have_their_orders_in_more_tasks(spark, sf_small, monkeypatch, query):
+    monkeypatch.setattr("partnerbook.operators.spread.ROWS_PER_TASK", 100)
+    tasks = Landing(spark, sf_small).tasks
+    assert tasks > 8
+    by_order = re.findall(r"hashpartitioning\((?:order_id|order_key|partner_id#\d+L, order_day)#\d+[^)]*, (\d+)\)", _plan(query(spark, sf_small)))
+    assert by_order and set(by_order) == {str(tasks)}
+
+
 def test_refresh_reads_only_the_months_header_partitions(spark, sf_small):
     warehouse = Q.new_warehouse(spark, "t-pruned")
     warehouse.create_zones()
