@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerbook.functions import month_label, month_start, round_cents
+from partnerbook.operators.spread import spread
 
 
 def commission_share(normalized: DataFrame, report: DataFrame) -> DataFrame:
@@ -50,17 +51,34 @@ def commission_by_category(commission: DataFrame, categories: DataFrame) -> Data
     )
 
 
-def commission_by_state(commission_rows: DataFrame, cleaned_states: DataFrame) -> DataFrame:
-    """Monthly revenue and commission per cleaned state code (case and spaces merged)."""
-    return (
+def commission_by_state(commission_rows: DataFrame, cleaned_states: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Monthly revenue and commission per cleaned state code (case and spaces merged).
+
+    Orders are counted where their rows are, then partners; a partner's further rows of an
+    order carry no amounts.
+    """
+    place = ("state_code", "month")
+    orders = (
         commission_rows.join(cleaned_states.select("state_id", "state_code"), "state_id")
-        .groupBy("state_code", month_label("order_day").alias("month"))
+        .groupBy("order_id", "state_code", month_label("order_day").alias("month"))
         .agg(
-            F.sum("order_value").cast("decimal(38,2)").alias("revenue"),
-            round_cents(F.sum("commission")).alias("commission"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("partner_id").alias("partners"),
+            F.sum("order_value").alias("revenue"),
+            F.sum("commission").alias("commission"),
+            F.collect_set("partner_id").alias("partners"),
         )
+        .select("*", F.posexplode_outer("partners").alias("further", "partner_id"))
+    )
+    amounts = [F.when(F.coalesce("further", F.lit(0)) == 0, F.col(c)).alias(c) for c in ("revenue", "commission", "order_id")]
+    partners = (
+        spread(orders.select(*place, "partner_id", *amounts), tasks, *place, "partner_id")
+        .groupBy(*place, "partner_id")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("commission").alias("commission"), F.count("order_id").alias("orders"))
+    )
+    return partners.groupBy(*place).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        round_cents(F.sum("commission")).alias("commission"),
+        F.sum("orders").alias("orders"),
+        F.count("partner_id").alias("partners"),
     )
 
 

@@ -279,7 +279,7 @@ def commission_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def commission_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _chain(spark, source_dir)
-    return mt.commission_by_state(c.commission_rows, dm.state_code_cleanup(c.landing.states))
+    return mt.commission_by_state(c.commission_rows, dm.state_code_cleanup(c.landing.states), c.landing.tasks)
 
 
 def commission_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
