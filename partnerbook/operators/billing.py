@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from partnerbook.functions import month_label
 from partnerbook.operators.attribution import attribute_within_orders
 from partnerbook.operators.current import judged, tagged_rows
-from partnerbook.operators.curation import geography_chain, product_chain, volume_bonus
+from partnerbook.operators.curation import geography_chain, join_products, product_chain, volume_bonus
+from partnerbook.operators.spread import spread
 from partnerbook.sources import Landing
 
 DETAIL_COLUMNS = ("run_day", "partner_id", "month", "order_id", "commission_before", "commission_after")
@@ -24,14 +25,14 @@ HISTORY_COLUMNS = ("order_id", "partner_id", "customer_id", "branch_id", "amount
 ITEM_HISTORY_COLUMNS = ("order_id", "product_id", "quantity", "unit_price", "valid_from", "valid_to")
 
 
-def delivery_spans(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+def delivery_spans(order_headers: DataFrame, order_items: DataFrame, tasks: int | None = None) -> DataFrame:
     """Header and item rows of all deliveries with ``valid_from`` and ``valid_to``, the next delivery of the order.
 
     A delivery is the header rows of an order with one ``received_at`` and the item rows
     with the same; item rows without such header rows belong to none and drop out.
     """
     times = F.collect_set(F.when(F.col("kind") == "h", F.col("received_at"))).over(Window.partitionBy("order_id"))
-    rows = tagged_rows(order_headers, order_items).withColumn("times", times)
+    rows = spread(tagged_rows(order_headers, order_items), tasks, "order_id").withColumn("times", times)
     later = F.filter("times", lambda t: t > F.col("received_at"))
     return (
         rows.where(F.array_contains("times", F.col("received_at")))
@@ -51,7 +52,7 @@ def _first_run_after(received: str) -> Column:
 
 def commission_changes(landing: Landing) -> DataFrame:
     """Per run, partner, month and order: commission at the run before and at this run, where they differ."""
-    spans = delivery_spans(landing.order_headers, landing.order_items)
+    spans = delivery_spans(landing.order_headers, landing.order_items, landing.tasks)
     runs = spans.withColumns({"run_from": _first_run_after("valid_from"), "run_to": _first_run_after("valid_to")})
     # A delivery that the next run already finds replaced never counts.
     seen = runs.where("run_to IS NULL OR run_from < run_to").drop("valid_from", "valid_to")
@@ -59,8 +60,7 @@ def commission_changes(landing: Landing) -> DataFrame:
     rates = landing.categories.select("category_id", "partner_rate")
     products = product_chain(landing.products, landing.subcategories, landing.categories)
     rows = (
-        # A hash join neither sorts nor holds the rows of the busiest product.
-        attributed.join(products.hint("shuffle_hash"), "product_id")
+        join_products(attributed, products, landing.tasks)
         .join(geography_chain(landing.branches, landing.cities, landing.states), "branch_id")
         .join(rates, "category_id")
     )

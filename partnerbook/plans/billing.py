@@ -51,7 +51,7 @@ def write_history(warehouse: Warehouse, landing: Landing) -> None:
 
     Only months with new deliveries, or with deliveries that these replace, are rewritten.
     """
-    history = delivery_history(delivery_spans(landing.order_headers, landing.order_items)).persist()
+    history = delivery_history(delivery_spans(landing.order_headers, landing.order_items, landing.tasks)).persist()
     try:
         for kind, table, columns in (
             ("h", HEADER_HISTORY_TABLE, HISTORY_COLUMNS),
