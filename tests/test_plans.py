@@ -87,3 +87,9 @@ def test_refresh_reads_only_the_months_header_partitions(spark, sf_small):
 def test_orders_are_matched_from_written_rows(spark, sf_small):
     plan = _plan(Q.unattributed_partner_value(spark, sf_small))
     assert "shared_orders" in plan and "order_items.parquet" not in plan
+
+
+def test_pairs_are_scored_without_copies_of_their_rows(spark, sf_small):
+    plan = _plan(Q.repurchase_propensity(spark, sf_small))
+    assert "purchases" in plan and "order_headers.parquet" not in plan
+    assert "Expand" not in plan
