@@ -1,8 +1,8 @@
 """Licence notices in documents, by family.
 
 A logistic regression on words and word pairs reads every sentence twice over. First it
-tells notices from other text; how sure it must be is set on the corpus's own sentences,
-so that hardly any of them passes. Then it names the family of each licence that a notice
+tells notices from other text; how sure it must be is set on all sentences of the corpus,
+so that hardly any of them passes wrongly. Then it names the family of each licence that a notice
 grants, from the words that grant it: "a plugin for Apache, licensed under MIT" grants MIT.
 Notices that fit no family are a class of their own, ``unknown``. A prediction counts only
 if the words also resemble known notices of the predicted family.
@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from partnerbook.llm.columns import bound
+from partnerbook.llm.components import stored
 
 #: Well-known notices of each family.
 NOTICES = {
@@ -204,11 +205,10 @@ NEXT_OFFER = r" (?:or|and|OR|AND|and/or) (?=(?:under )?(?:the )?\p{Lu})"
 
 @dataclass
 class LicenceModel:
-    """A fitted classifier, its classes in order, and how sure it must be of a notice."""
+    """A fitted classifier and its classes in order."""
 
     classes: list[str]
     regression: LogisticRegressionModel
-    threshold: float
 
 
 def words(text: Column) -> Column:
@@ -268,35 +268,47 @@ def _resemblance(tokens: Column, family: Column | None = None) -> Column:
 def train(docs: DataFrame, background_docs: int = BACKGROUND_DOCS) -> LicenceModel:
     """Fit on known notices and on the sentences of at most ``background_docs`` documents.
 
-    Sentences that resemble a notice are no background. Without documents, the model asks
-    for even odds.
+    Sentences that resemble a notice are no background.
     """
     known = docs.sparkSession.createDataFrame(_known_texts(), "family string, text string")
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_docs).distinct()
     background = sentences(docs.join(chosen, "doc_id")).where(_resemblance(words(F.col("text"))) < SHARED_PAIRS)
     classes = [NO_NOTICE, *sorted(NOTICES)]
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("family")) - 1
-    texts = known.withColumn("own", F.lit(False)).union(background.select(F.lit(NO_NOTICE), "text", F.lit(True)))
-    rows = _features(texts).select(label.cast("double").alias("label"), "own", "features").cache()
+    texts = known.union(background.select(F.lit(NO_NOTICE), "text"))
+    rows = _features(texts).select(label.cast("double").alias("label"), "features").cache()
     regression = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial").fit(rows)
-    chances = regression.transform(rows.where("own")).select(_notice_chance().alias("chance"))
-    odds = chances.agg(F.percentile("chance", F.lit(1 - FALSE_NOTICES))).first()[0]
     rows.unpersist()
-    return LicenceModel(classes, regression, max(odds or 0.0, 0.5))
+    return LicenceModel(classes, regression)
 
 
 def _notice_chance() -> Column:
     return 1 - F.get(vector_to_array("probability"), F.lit(0))
 
 
+def chance_to_exceed(likely: DataFrame, n_sentences: int) -> float:
+    """How sure the model must be, so that few of a corpus's sentences pass without resembling a notice.
+
+    ``likely`` has the (text, chance) of all sentences with even odds or better.
+    """
+    others = likely.where(_resemblance(words(F.col("text"))) < SHARED_PAIRS).select("chance")
+    first_refused = others.orderBy(F.desc("chance")).offset(int(FALSE_NOTICES * n_sentences)).first()
+    return first_refused["chance"] if first_refused else 0.0
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every licence granted: (doc_id, sentence, family, chance, text).
 
-    All sentences of all documents are classified. One that offers several licences is a
+    All sentences of all documents are classified, and all of them decide how sure the model
+    must be. The likely ones are kept in a table meanwhile. One that offers several licences is a
     notice of each. Notices of no known family have the family ``unknown``.
     """
     read = model.regression.transform(_features(sentences(docs)))
-    notices = read.where(_notice_chance() >= model.threshold).select("doc_id", "sentence", F.col("text").alias("whole"))
+    seen = Observation()
+    read = read.select("doc_id", "sentence", "text", _notice_chance().alias("chance")).observe(seen, F.count("*").alias("n"))
+    likely = stored(read.where("chance >= 0.5"), "likely-notices")
+    sure = F.col("chance") > chance_to_exceed(likely, seen.get.get("n", 0))
+    notices = likely.where(sure).select("doc_id", "sentence", F.col("text").alias("whole"))
     offers = F.split(F.regexp_replace("whole", ASIDE, ""), NEXT_OFFER)
     # What grants the first licence grants the others too.
     offers = F.transform(offers, lambda offer, i: F.when(i == 0, offer).otherwise(F.concat(F.lit("Licensed under "), offer)))

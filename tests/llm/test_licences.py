@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from partnerbook.llm.licences import document_licences, train
+from partnerbook.llm.licences import chance_to_exceed, document_licences, train
 
 
 def test_families(spark):
@@ -53,3 +53,12 @@ def test_family_is_what_the_notice_grants(spark):
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(expected)], "doc_id long, text string, id string")
     found = document_licences(docs, train(docs.limit(0))).orderBy("doc_id").collect()
     assert [r.licences for r in found] == list(expected.values())
+
+
+def test_all_sentences_decide_how_sure_to_be(spark):
+    # Made-up chances. The first sentence is a known notice, the others resemble none.
+    likely = [("Released under the MIT License", 0.99)] + [(f"the river rose {i} times", i / 100) for i in range(51, 96)]
+    frame = spark.createDataFrame(likely, "text string, chance double")
+    assert chance_to_exceed(frame, 900) == 0.95
+    assert chance_to_exceed(frame, 3000) == 0.92
+    assert chance_to_exceed(frame, 1_000_000) == 0.0
