@@ -29,6 +29,8 @@ class OrderStore:
         self.parts = parts
         empty = tagged_rows(spark.createDataFrame([], header_schema), spark.createDataFrame([], item_schema))
         self.deliveries = BatchTable(spark, root, StructType([*empty.schema.fields, StructField(PART, IntegerType())]), (PART,))
+        # Spark passes over folders with such a name when it reads the deliveries.
+        self.known = BatchTable(spark, f"{self.deliveries.root}/_known_orders", StructType([empty.schema["order_id"]]))
 
     def parted(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, F.pmod(F.xxhash64("order_id"), F.lit(self.parts)).cast("int"))
@@ -44,14 +46,17 @@ class OrderStore:
         return latest_of_tagged(self.deliveries.read().drop(PART)).current_items()
 
     def around(self, batch: str) -> tuple[LatestDelivery, LatestDelivery]:
-        """The orders that a batch touched, as they were before it and after it."""
-        touched = self.deliveries.read_batch(batch).select("order_id", PART).distinct()
-        parts = [r[0] for r in touched.select(PART).distinct().collect()]
-
-        def latest(rows: DataFrame) -> LatestDelivery:
-            return latest_of_tagged(rows.where(F.col(PART).isin(parts)).drop(PART).join(touched, "order_id", "left_semi"))
-
-        return latest(self.deliveries.read(before=batch)), latest(self.deliveries.read(until=batch))
+        """The orders that a batch touched, as they were before it and after it.
+
+        Most orders of a batch are new. Those delivered before are found by their ids alone
+        and written, so that Spark knows how few they are when it looks up their rows.
+        """
+        rows = self.deliveries.read_batch(batch).where(F.col("order_id").isNotNull())
+        parts = [r[0] for r in rows.select(PART).distinct().collect()]
+        earlier = self.deliveries.read(before=batch).where(F.col(PART).isin(parts))
+        self.known.add(rows.select("order_id").distinct().join(earlier.select("order_id"), "order_id", "left_semi"), batch)
+        before = earlier.join(self.known.read_batch(batch), "order_id", "left_semi")
+        return latest_of_tagged(before.drop(PART)), latest_of_tagged(before.unionByName(rows).drop(PART))
 
 
 def merge_daily_batches(

@@ -109,3 +109,28 @@ def test_results_of_replayed_batches_equal_the_batch_job(spark, batches, stop, m
         (1, dt.date(2021, 8, 2), 1, 1, D("10.00")),
     ]
     assert list(map(tuple, alerts.read_latest().collect())) == [(1, dt.date(2021, 6, 2), dt.date(2021, 8, 2), 61)]
+
+
+def test_only_orders_delivered_before_are_looked_up_again(spark):
+    def orders(received, numbers):
+        """Made-up orders delivered on one day."""
+        at = dt.datetime.fromisoformat(received)
+        headers = [(n, "2021-05-02", n % 7, n, 1, D(n), "h.psv", at) for n in numbers]
+        items = [(n, 11, 1, D(n), "i.psv", at) for n in numbers]
+        return spark.createDataFrame(headers, HEADER_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)
+
+    first, second = orders("2021-05-03", range(3000)), orders("2021-06-03", range(2999, 9000))
+    store = OrderStore(spark, run_folder(spark, "t-known"), first[0].schema, first[1].schema, parts=1)
+    store.apply(tagged_rows(*first), "1")
+    store.apply(tagged_rows(*second), "2")
+    # The new orders are too many to be sent to every task, the one that is known is not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        before, after = store.around("2")
+        for delivery_of in (before, after):
+            plan = delivery_of.rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r[0] for r in before.current_headers().select("order_id").collect()] == [2999]
+        assert after.current_headers().count() == 6001
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
